@@ -35,5 +35,5 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a writing job."""
-    return work_dir(spark, "runs", job)
+    """A fresh folder for one run of a writing job (the folder itself is not created)."""
+    return work_dir(spark, "runs", job, create=False)

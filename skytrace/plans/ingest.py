@@ -53,13 +53,13 @@ def _parsed(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -
 def raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the raw layer, write it partitioned by batch and return it as written."""
     out = output_dir(spark, "raw_layer")
-    write_partitioned(layers.raw_layer(_parsed(spark, data_dir, ["value"])), out)
+    write_partitioned(layers.raw_layer(_parsed(spark, data_dir, ["value"])), out, replace=False)
     return spark.read.parquet(out).select(*layers.RAW_LAYER_COLUMNS)
 
 
 def staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "staging_layer")
-    write_partitioned(layers.staging_layer(_parsed(spark, data_dir)), out)
+    write_partitioned(layers.staging_layer(_parsed(spark, data_dir)), out, replace=False)
     return spark.read.parquet(out)
 
 
@@ -67,26 +67,26 @@ def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every staged row; write the validated rows and, apart, the failing rows."""
     out = output_dir(spark, "validate_staging")
     checked = layers.validate_staging(table(spark, data_dir, "staged_observations"))
-    write_partitioned(checked, f"{out}/validated")
-    write_partitioned(checked.filter(~F.col("is_valid")), f"{out}/quarantine")
+    write_partitioned(checked, f"{out}/validated", replace=False)
+    write_partitioned(checked.filter(~F.col("is_valid")), f"{out}/quarantine", replace=False)
     return spark.read.parquet(f"{out}/validated").select("id", "is_valid", "validation_note")
 
 
 def aircraft_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "aircraft_rollup")
-    write_partitioned(rollups.aircraft_rollup(_parsed(spark, data_dir)), out)
+    write_partitioned(rollups.aircraft_rollup(_parsed(spark, data_dir)), out, replace=False)
     return spark.read.parquet(out).select(*ROLLUP_COLUMNS)
 
 
 def country_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "country_snapshot")
-    write_partitioned(rollups.country_snapshot(_parsed(spark, data_dir)), out)
+    write_partitioned(rollups.country_snapshot(_parsed(spark, data_dir)), out, replace=False)
     return spark.read.parquet(out).select(*COUNTRY_COLUMNS)
 
 
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "hourly_counts")
-    write_partitioned(rollups.hourly_counts(_parsed(spark, data_dir)), out)
+    write_partitioned(rollups.hourly_counts(_parsed(spark, data_dir)), out, replace=False)
     return spark.read.parquet(out).select(*HOURLY_COLUMNS)
 
 

@@ -13,9 +13,13 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small outputs still spread over all cores instead of being merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -55,11 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
+def work_dir(spark: SparkSession, *parts: str, fresh: bool = True, create: bool = True) -> str:
     """A folder under the shared checkpoint root; unique per call when ``fresh``."""
     path = "/".join([checkpoint_root(spark), "skytrace", *parts])
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
+    if create and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path

@@ -11,16 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      sort_within: list[str] | None = None) -> None:
-    """Overwrite the partitions present in ``df`` (dynamic mode), leaving the others."""
+                      sort_within: list[str] | None = None, replace: bool = True) -> None:
+    """Write ``df`` partitioned by batch.
+
+    With ``replace`` (the default) only the partitions present in ``df`` are overwritten
+    (dynamic mode), leaving the others; that is what makes a replayed batch replace its
+    own rows. ``replace=False`` writes a fresh table in one pass without the staging
+    and per-partition moves dynamic overwrite needs.
+    """
     partition_by = partition_by or ["batch_id"]
-    out = df
-    if sort_within:
-        out = out.sortWithinPartitions(*partition_by, *sort_within)
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path))
+    # Gather each partition value into as few tasks as possible (one file per batch in the
+    # common case) while letting adaptive execution split a value that is too large and
+    # merge small ones; then each task writes its partitions one after another.
+    out = df.hint("rebalance", *partition_by)
+    out = out.sortWithinPartitions(*partition_by, *(sort_within or []))
+    if replace:
+        (out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path))
+    else:
+        out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

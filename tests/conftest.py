@@ -31,3 +31,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def tiny():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(data_root(), "odd")
