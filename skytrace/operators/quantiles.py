@@ -1,16 +1,27 @@
 """Quantiles with linear interpolation between closest ranks (position q × (n − 1)).
 
-``exact_quantiles`` unpivots the columns into (group, column, value) rows and runs one
-grouped aggregate. Spark's exact ``percentile`` combines value counts map-side, so a
-column with few distinct values (speeds of a grounded transponder, bands) stays small;
-``approx_quantiles`` is the bounded-memory sketch for whole-history profiling.
+``exact_quantiles`` selects the values at the needed ranks without ever holding a whole
+column in one task. It counts each (group, column) once; where a column has more values
+than ``max_candidates`` per target rank, it narrows a value range around each target rank
+with ``percentile_approx`` (whose rank error is bounded by n / accuracy) and counts how many
+values fall below and inside the range, repeating until the range holds few values. Ties
+on a range edge are settled by counting them. The final values are picked by ranking only
+the rows inside the ranges (once per distinct range), so every window has a bounded size. Passes: one count, then
+two per narrowing round (rarely more than one round), then one ranking pass.
+
+``approx_quantiles`` is the one-pass sketch for profiling that can tolerate rank error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_KEYS = 10_000
+
 
 def _long(df: DataFrame, columns: list[str], group_cols: list[str]) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
@@ -19,15 +30,143 @@ def _long(df: DataFrame, columns: list[str], group_cols: list[str]) -> DataFrame
               .filter(F.col("v").isNotNull() & ~F.isnan("v")))
 
 
+@dataclass
+class _Target:
+    key: tuple
+    rank: int
+    lo: float | None = None
+    hi: float | None = None
+    lo_open: bool = False
+    hi_open: bool = False
+    below: int = 0
+    inside: int = 0
+    value: float | None = None
+
+
+def _key_match(names: list[str], key: tuple) -> Column:
+    cond = F.lit(True)
+    for n, k in zip(names, key):
+        cond = cond & (F.col(n).isNull() if k is None else (F.col(n) == F.lit(k)))
+    return cond
+
+
+def _in_range(t: _Target) -> Column:
+    v = F.col("v")
+    cond = F.lit(True)
+    if t.lo is not None:
+        cond = cond & ((v > F.lit(t.lo)) if t.lo_open else (v >= F.lit(t.lo)))
+    if t.hi is not None:
+        cond = cond & ((v < F.lit(t.hi)) if t.hi_open else (v <= F.lit(t.hi)))
+    return cond
+
+
+def _narrow(long: DataFrame, names: list[str], targets: list[_Target], accuracy: int) -> None:
+    """One narrowing round for ``targets``: approximate bounds, then exact counts."""
+    aggs = []
+    for i, t in enumerate(targets):
+        slack = t.inside / accuracy + 1
+        p_lo = max(0.0, (t.rank - t.below - slack) / t.inside)
+        p_hi = min(1.0, (t.rank - t.below + slack) / t.inside)
+        inside = _key_match(names, t.key) & _in_range(t)
+        aggs.append(F.percentile_approx(F.when(inside, F.col("v")), [p_lo, p_hi], accuracy).alias(f"b{i}"))
+    bounds = long.agg(*aggs).first()
+    news = []
+    for i, t in enumerate(targets):
+        lo, hi = bounds[f"b{i}"]
+        news.append((lo, hi))
+    counts = []
+    for i, (t, (lo, hi)) in enumerate(zip(targets, news)):
+        inside = _key_match(names, t.key) & _in_range(t)
+        v = F.col("v")
+        counts += [F.count_if(inside & (v < F.lit(lo))).alias(f"lt{i}"),
+                   F.count_if(inside & (v == F.lit(lo))).alias(f"eqlo{i}"),
+                   F.count_if(inside & (v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"in{i}"),
+                   F.count_if(inside & (v == F.lit(hi))).alias(f"eqhi{i}")]
+    c = long.agg(*counts).first()
+    for i, (t, (lo, hi)) in enumerate(zip(targets, news)):
+        below = t.below + c[f"lt{i}"]
+        inside, eq_lo, eq_hi = c[f"in{i}"], c[f"eqlo{i}"], c[f"eqhi{i}"]
+        if lo == hi or below + eq_lo > t.rank:
+            t.value = lo if below + eq_lo > t.rank or lo == hi else None
+            if t.value is not None:
+                continue
+        if below + inside - eq_hi <= t.rank:
+            t.value = hi
+            continue
+        # The target lies strictly between the two edges; drop the tied edge values.
+        t.lo, t.hi, t.lo_open, t.hi_open = lo, hi, True, True
+        t.below = below + eq_lo
+        t.inside = inside - eq_lo - eq_hi
+
+
+def _select(long: DataFrame, names: list[str], targets: list[_Target]) -> None:
+    """Rank the rows inside each open range once and pick every target rank in it."""
+    ranges: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        if t.value is None:
+            ranges.setdefault((t.key, t.lo, t.hi, t.lo_open, t.hi_open, t.below), []).append(t)
+    if not ranges:
+        return
+    groups = list(ranges.values())
+    tags = F.array_compact(F.array(*[F.when(_key_match(names, g[0].key) & _in_range(g[0]), F.lit(i))
+                                     for i, g in enumerate(groups)]))
+    cand = long.select(F.explode(tags).alias("t"), "v")
+    wanted = F.array(*[F.array(*[F.lit(t.rank - t.below + 1) for t in g]) for g in groups])
+    w = Window.partitionBy("t").orderBy("v")
+    picked = (cand.withColumn("rn", F.row_number().over(w))
+                  .filter(F.array_contains(F.element_at(wanted, F.col("t") + 1), F.col("rn")))
+                  .select("t", "rn", "v").collect())
+    for row in picked:
+        for t in groups[row["t"]]:
+            if t.rank - t.below + 1 == row["rn"]:
+                t.value = row["v"]
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    group_cols: list[str] | None = None) -> DataFrame:
-    """Per group and column: ``n`` and one ``q<i>`` column per probability."""
+                    group_cols: list[str] | None = None, accuracy: int = 10_000,
+                    max_candidates: int = 200_000) -> DataFrame:
+    """Per group and column: ``n`` and one ``q<i>`` column per probability (exact).
+
+    ``max_candidates`` bounds the rows ranked for one target rank (one window partition).
+    """
     group_cols = group_cols or []
+    names = [*group_cols, "column_name"]
     long = _long(df, columns, group_cols)
-    agg = long.groupBy(*group_cols, "column_name").agg(
-        F.count("v").alias("n"), F.percentile("v", probs).alias("qs"))
-    return agg.select(*group_cols, "column_name", "n",
-                      *[F.col("qs")[i].alias(f"q{i}") for i in range(len(probs))])
+    counts = long.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).limit(MAX_KEYS + 1).collect()
+    if len(counts) > MAX_KEYS:
+        raise ValueError("too many groups for exact quantiles; use approx_quantiles")
+    spark = df.sparkSession
+    targets: dict[tuple, _Target] = {}
+    for row in counts:
+        key = tuple(row[n] for n in names)
+        n = row["n"]
+        for q in probs:
+            pos = q * (n - 1)
+            for r in {math.floor(pos), math.ceil(pos)}:
+                targets.setdefault((key, r), _Target(key, r, inside=n))
+    todo = list(targets.values())
+    per_target = max(1, max_candidates)
+    while True:
+        wide = [t for t in todo if t.value is None and t.inside > per_target]
+        if not wide:
+            break
+        _narrow(long, names, wide, accuracy)
+    _select(long, names, todo)
+    out = []
+    for row in counts:
+        key = tuple(row[n] for n in names)
+        n = row["n"]
+        qs = []
+        for q in probs:
+            pos = q * (n - 1)
+            r_lo, r_hi = math.floor(pos), math.ceil(pos)
+            lo, hi = targets[(key, r_lo)].value, targets[(key, r_hi)].value
+            qs.append(lo if r_lo == r_hi else (r_hi - pos) * lo + (pos - r_lo) * hi)
+        out.append((*key, n, *qs))
+    schema = df.select(*group_cols).schema if group_cols else None
+    fields = ([f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields] if schema else [])
+    ddl = ", ".join(fields + ["column_name string", "n bigint"] + [f"q{i} double" for i in range(len(probs))])
+    return spark.createDataFrame(out, ddl)
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
@@ -44,9 +183,9 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],
 
 def medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Median of each column's non-null values (mean of the two middle values for an even
-    count); one small aggregate, returned as plain numbers for use as literals."""
+    count), computed exactly with bounded memory; plain numbers for use as literals."""
     if not columns:
         return {}
-    row = df.agg(*[F.percentile(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")), 0.5)
-                   .alias(c) for c in columns]).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in columns}
+    q = exact_quantiles(df, columns, [0.5]).collect()
+    found = {r["column_name"]: r["q0"] for r in q}
+    return {c: found.get(c) for c in columns}
