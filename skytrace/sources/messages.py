@@ -27,19 +27,21 @@ def batch_id_of(ts: Column | str, seconds: int = BATCH_SECONDS) -> Column:
 def _decoded(df: DataFrame) -> DataFrame:
     """Adds ``_text`` (value as text), ``_msg`` (parsed struct) and ``_is_object``.
 
-    The value is parsed once. A record that parses cleanly is an object; only records
-    flagged as corrupt (broken JSON, a non-object, or a field of the wrong type) are
-    checked a second time to tell a typed-but-odd object from broken text.
+    The value is parsed once. The parse sits inside a one-row generator, so the
+    optimizer cannot push the later filters below it and copy the parse into each of
+    them. A record that parses cleanly is an object; only records flagged as corrupt
+    (broken JSON, a non-object, or a field of the wrong type) are checked a second time
+    to tell a typed-but-odd object from broken text.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(F.col("_text"), f"{MESSAGE_DDL}, {_CORRUPT} STRING",
+    parsed = F.from_json(text, f"{MESSAGE_DDL}, {_CORRUPT} STRING",
                          {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    once = F.inline(F.array(F.struct(text.alias("_text"), parsed.alias("_msg"))))
+    d = df.select("*", once)
     is_object = (F.when(F.col("_text").isNull(), F.lit(False))
                  .when(F.col(f"_msg.{_CORRUPT}").isNull(), F.col("_msg").isNotNull())
                  .otherwise(F.json_object_keys(F.col("_text")).isNotNull()))
-    return (df.withColumn("_text", text)
-              .withColumn("_msg", parsed)
-              .withColumn("_is_object", is_object))
+    return d.withColumn("_is_object", is_object)
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
