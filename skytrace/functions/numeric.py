@@ -37,6 +37,18 @@ def heading_cos(track: Column | str) -> Column:
     return F.cos(heading_radians(track))
 
 
+def utc_hour_of_epoch(seconds: Column | str) -> Column:
+    """Start of the UTC hour of epoch seconds, whatever the session time zone."""
+    c = _col(seconds)
+    return F.timestamp_seconds(c - F.pmod(c, F.lit(3600)))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    m = F.unix_micros(_col(ts))
+    return F.timestamp_micros(m - F.pmod(m, F.lit(3_600_000_000)))
+
+
 def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds (BIGINT) to a UTC timestamp."""
     return F.timestamp_seconds(_col(seconds))

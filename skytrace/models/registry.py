@@ -39,7 +39,7 @@ def register_run(spark: SparkSession, registry_path: str, model_name: str, model
         next_id = 1
     row = [(int(next_id), model_name, model_type, version_of(trained_at), int(training_rows),
             metric_name, None if metric_value is None else float(metric_value), artifact_path,
-            trained_at.astimezone(_dt.timezone.utc).replace(tzinfo=None), True)]
+            trained_at if trained_at.tzinfo else trained_at.replace(tzinfo=_dt.timezone.utc), True)]
     df = spark.createDataFrame(row, REGISTRY_DDL)
     df.write.mode("append").parquet(registry_path)
     return df

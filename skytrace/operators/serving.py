@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytrace.functions.numeric import micros_literal
+from skytrace.functions.numeric import micros_literal, utc_hour
 from skytrace.sources.tables import resolve_as_of
 
 MINUTE = 60_000_000
@@ -128,7 +128,7 @@ def traffic_time_series(partials: DataFrame, hours: float = 24, as_of=None) -> D
     else:
         now = resolve_as_of(partials, "bucket", as_of)
     r = partials.filter(F.col("bucket") >= micros_literal(now - int(hours * HOUR)))
-    return (r.groupBy(F.date_trunc("hour", "bucket").alias("hour"))
+    return (r.groupBy(utc_hour("bucket").alias("hour"))
              .agg(F.sum("flight_count").cast("long").alias("flight_count"),
                   F.avg("avg_velocity").alias("avg_velocity"),
                   F.avg("avg_altitude").alias("avg_altitude"))
