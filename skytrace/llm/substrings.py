@@ -107,7 +107,8 @@ def earlier_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     """For each ``id`` the word positions ``starts`` of windows that also occur in a document with a smaller id."""
     kind = docs.schema["id"].dataType.simpleString()
     runs = chosen_runs(docs, window, kind)
-    repeated = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+    # Read from a table, the repeated runs leave Spark free to split the rows of a very common one.
+    repeated = cut(runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"))
     level = cut(runs.join(repeated, "run").groupBy("id").agg(F.collect_list("at").alias("runs")))
     windows = cut(extended_windows(docs.join(level, "id"), window, kind))
     firsts = cut(windows.groupBy("high", "low").agg(F.min("id").alias("first"), F.max("id").alias("last"))
