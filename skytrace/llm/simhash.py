@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from skytrace.llm.components import connected_components, cut
 #: Shingles hashed at a time, which bounds the memory a long text needs.
 CHUNK = 1 << 15
 SEED = 42
+#: Fingerprints are linked up to this many differing bits, and cut into so many blocks of equal width.
+MAX_DISTANCE, BLOCKS, WIDTH = 2, 4, 16
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -45,45 +47,43 @@ def document_simhashes(docs: DataFrame, shingle_words: int = 3, id_col: str = "d
         hashed, f"id {kind}, simhash long")
 
 
-def close_pairs(prints: DataFrame, max_distance: int = 2) -> DataFrame:
+def close_pairs(prints: DataFrame) -> DataFrame:
     """Pairs (``simhash``, ``near``) that connect all distinct fingerprints at most two bits apart.
 
-    Two fingerprints with at most ``max_distance`` differing bits agree on one of
-    ``max_distance + 1`` blocks, so only those that share a block with another one go on.
-    They are then filed under every value one bit flip away, outside the shared blocks. Two
-    that differ in one or two bits meet under such a value, and any two that meet differ in
-    two bits at most. A value therefore gathers 65 fingerprints at most, and linking each to
-    the least of them loses no connection, however many close copies a text has.
+    Of four blocks of 16 bits, two that differ in at most two bits share at least two. Only
+    fingerprints that share two blocks with another one go on. They are then filed under
+    every value one bit flip away, outside the shared blocks. Two that differ in one or two
+    bits meet under such a value, and any two that meet differ in two bits at most. A value
+    therefore gathers 65 fingerprints at most, and linking each to the least of them loses no
+    connection, however many close copies a text has.
     """
-    if max_distance != 2:
-        raise ValueError("fingerprints are linked at a distance of two bits")
-    edges = [64 * k // 3 for k in range(4)]
-    masks = [((1 << (high - low)) - 1) << low for low, high in zip(edges, edges[1:])]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    blocks = F.array(*(F.struct(F.lit(k).alias("block"), F.col("simhash").bitwiseAND(F.lit(m)).alias("value"))
-                       for k, m in enumerate(signed)))
-    filed = prints.select("simhash").distinct().select("simhash", F.inline(blocks))
-    shared = filed.groupBy("block", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = filed.join(shared, ["block", "value"]).groupBy("simhash").agg(F.collect_set("block").alias("shared"))
-    flips = F.array(*(F.when(F.array_contains("shared", k), F.array(*(F.lit(_bit(i)) for j in range(3) if j != k
-                                                                     for i in range(edges[j], edges[j + 1]))))
-                      .otherwise(F.array().cast("array<bigint>")) for k in range(3)))
-    meeting = candidates.select("simhash", F.explode(F.array_union(F.array(F.lit(0).cast("bigint")), F.array_distinct(F.flatten(flips)))).alias("flip"))
+    shared = [*combinations(range(BLOCKS), BLOCKS - MAX_DISTANCE)]
+    bits = [[k for block in blocks for k in range(block * WIDTH, (block + 1) * WIDTH)] for blocks in shared]
+    filed = prints.select("simhash").distinct().select("simhash", F.posexplode(F.array(*(
+        F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(signed(sum(1 << b for b in held))))) for k, held in enumerate(bits))))
+        .alias("table", "value"))
+    common = cut(filed.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value"))
+    candidates = filed.join(common, "value").groupBy("simhash").agg(F.collect_set("table").alias("tables"))
+    flips = F.array(*(F.array(F.lit(0).cast("long"), *(F.lit(signed(1 << b)).cast("long") for b in range(64) if b not in held))
+                      for held in bits))
+    meeting = candidates.select("simhash", F.explode(F.array_distinct(F.flatten(
+        F.transform("tables", lambda k: F.get(flips, k))))).alias("flip"))
     return (meeting.groupBy(F.col("simhash").bitwiseXOR(F.col("flip")).alias("value"))
             .agg(F.collect_set("simhash").alias("all")).where(F.size("all") > 1)
             .select(F.array_min("all").alias("near"), F.explode("all").alias("simhash"))
             .where((F.col("simhash") != F.col("near"))
-                   & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("near"))) <= max_distance))
+                   & (F.bit_count(F.col("simhash").bitwiseXOR(F.col("near"))) <= MAX_DISTANCE))
             .select("simhash", "near").distinct())
 
 
-def _bit(i: int) -> int:
-    return 1 << i if i < 63 else -(1 << 63)
+def signed(value: int) -> int:
+    """An unsigned 64-bit number as Spark's long holds it."""
+    return value - (1 << 64) if value >> 63 else value
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2,
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents whose SimHash fingerprints differ in at most ``max_distance`` bits.
+    """Group documents whose SimHash fingerprints differ in at most two bits.
 
     Returns ``id``, ``simhash`` and ``component``, the least id that is reachable over close
     fingerprints. Equal fingerprints are folded before anything is compared. Null texts count
@@ -92,19 +92,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     prints = cut(document_simhashes(docs, shingle_words, id_col, text_col))
     firsts = prints.groupBy("simhash").agg(F.min("id").alias("first"))
-    groups = connected_components(close_pairs(prints, max_distance), "simhash", "near").toDF("simhash", "root")
+    groups = connected_components(close_pairs(prints), "simhash", "near").toDF("simhash", "root")
     rooted = firsts.join(groups, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     names = rooted.groupBy("root").agg(F.min("first").alias("component"))
     named = rooted.join(names, "root").select("simhash", "component")
     return prints.join(named, "simhash").select("id", "simhash", "component")
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Keep the document with the least id of every near-duplicate group; columns stay as they are.
 
     Rows without id can't be named as copies and stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = near_duplicate_groups(docs, shingle_words)
     copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias("doc_id")).distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
