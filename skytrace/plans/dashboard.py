@@ -21,6 +21,10 @@ def dashboard_datasets(rollup: DataFrame, summary: DataFrame, partials: DataFram
     rollup chart reads that slice, so the table is scanned once per refresh.
     """
     now = resolve_as_of(rollup, "last_updated", as_of)
+    if as_of is not None:
+        # A clock in the past sees nothing of what came after it.
+        rollup, summary, partials = (df.filter(F.col(c) <= micros_literal(now)) for df, c in (
+            (rollup, "last_updated"), (summary, "snapshot_time"), (partials, "bucket")))
     if now is None:
         now = 0
     cut = rollup.filter(F.col("last_updated") >= micros_literal(now - SLICE_MINUTES * q.MINUTE)).persist()
@@ -29,7 +33,7 @@ def dashboard_datasets(rollup: DataFrame, summary: DataFrame, partials: DataFram
         "country_bars": q.country_leaderboard(summary, now),
         "velocity_histogram": q.velocity_histogram(cut, now),
         "altitude_distribution": q.altitude_distribution(cut, now),
-        "time_series": q.traffic_time_series(partials, hours),
+        "time_series": q.traffic_time_series(partials, hours, now),
         "heatmap": q.heatmap_points(cut, now),
         "clusters": q.cluster_points(cut, now),
         "anomalies": q.anomaly_flights(cut, now),
@@ -39,7 +43,7 @@ def dashboard_datasets(rollup: DataFrame, summary: DataFrame, partials: DataFram
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, country: str | None = None,
                       hours: float = 24) -> DataFrame:
-    """The nine datasets stacked as (dataset, row number, row as JSON)."""
+    """The nine datasets stacked as rows of (dataset, row as JSON)."""
     sets = dashboard_datasets(table(spark, data_dir, "flight_rollup"),
                               table(spark, data_dir, "country_summary"),
                               table(spark, data_dir, "hourly_partials"), as_of, country, hours)

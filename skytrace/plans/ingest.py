@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from skytrace.operators import layers, rollups
 from skytrace.plans.common import output_dir, table
-from skytrace.schemas import COUNTRY_COLUMNS, HOURLY_COLUMNS, ROLLUP_COLUMNS
+from skytrace.schemas import COUNTRY_COLUMNS, HOURLY_COLUMNS, ROLLUP_COLUMNS, STAGING_COLUMNS
 from skytrace.sources import messages as msg
 from skytrace.sources import payload, snapshots
-from skytrace.sources.sinks import publish_messages, write_partitioned
+from skytrace.sources.sinks import publish_messages, read_partitioned, write_partitioned
 
 
 def snapshot_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,17 +50,27 @@ def _parsed(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -
     return msg.parse_with_batch(table(spark, data_dir, "flight_messages"), keep=keep)
 
 
-def raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the raw layer, write it partitioned by batch and return it as written."""
-    out = output_dir(spark, "raw_layer")
-    write_partitioned(layers.raw_layer(_parsed(spark, data_dir, ["value"])), out, replace=False)
-    return spark.read.parquet(out).select(*layers.RAW_LAYER_COLUMNS)
+def _stored(spark: SparkSession, rows: DataFrame, job: str, target: str | None, columns: list[str]) -> DataFrame:
+    """Write a layer's rows and return them as written.
+
+    ``target`` names a lasting table: new batches are added to it, and batches that it
+    already has are replaced. Without one, each run writes a table of its own.
+    """
+    out = target or output_dir(spark, job)
+    write_partitioned(rows, out, replace=target is not None)
+    return read_partitioned(spark, out, rows.schema).select(*columns)
+
+
+def raw_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the raw layer and write it partitioned by batch."""
+    rows = layers.raw_layer(_parsed(spark, data_dir, ["value"]))
+    return _stored(spark, rows, "raw_layer", target, layers.RAW_LAYER_COLUMNS)
 
 
-def staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, "staging_layer")
-    write_partitioned(layers.staging_layer(_parsed(spark, data_dir)), out, replace=False)
-    return spark.read.parquet(out)
+def staging_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the staging layer and write it partitioned by batch, each row with an ``id``."""
+    rows = layers.staging_layer(_parsed(spark, data_dir))
+    return _stored(spark, rows, "staging_layer", target, STAGING_COLUMNS)
 
 
 def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,26 +78,27 @@ def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "validate_staging")
     checked = layers.validate_staging(table(spark, data_dir, "staged_observations"))
     write_partitioned(checked, f"{out}/validated", replace=False)
-    write_partitioned(checked.filter(~F.col("is_valid")), f"{out}/quarantine", replace=False)
-    return spark.read.parquet(f"{out}/validated").select("id", "is_valid", "validation_note")
+    validated = read_partitioned(spark, f"{out}/validated", checked.schema)
+    write_partitioned(validated.filter(~F.col("is_valid")), f"{out}/quarantine", replace=False)
+    return validated.select("id", "is_valid", "validation_note")
 
 
-def aircraft_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, "aircraft_rollup")
-    write_partitioned(rollups.aircraft_rollup(_parsed(spark, data_dir)), out, replace=False)
-    return spark.read.parquet(out).select(*ROLLUP_COLUMNS)
+def aircraft_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Roll messages up per batch and aircraft and write the rows, each with an ``id``."""
+    rows = rollups.aircraft_rollup(_parsed(spark, data_dir))
+    return _stored(spark, rows, "aircraft_rollup", target, ROLLUP_COLUMNS)
 
 
-def country_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, "country_snapshot")
-    write_partitioned(rollups.country_snapshot(_parsed(spark, data_dir)), out, replace=False)
-    return spark.read.parquet(out).select(*COUNTRY_COLUMNS)
+def country_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Summarise each batch by country and write the rows."""
+    rows = rollups.country_snapshot(_parsed(spark, data_dir))
+    return _stored(spark, rows, "country_snapshot", target, COUNTRY_COLUMNS)
 
 
-def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, "hourly_counts")
-    write_partitioned(rollups.hourly_counts(_parsed(spark, data_dir)), out, replace=False)
-    return spark.read.parquet(out).select(*HOURLY_COLUMNS)
+def hourly_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Count each batch's traffic by event hour and write the rows."""
+    rows = rollups.hourly_counts(_parsed(spark, data_dir))
+    return _stored(spark, rows, "hourly_counts", target, HOURLY_COLUMNS)
 
 
 def hourly_distinct_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +110,11 @@ def approx_hourly_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the partials into one row per hour and upsert them into the hourly table
-    (an overwrite of the merged hours; the merge is deterministic, so rerunning is safe)."""
+    """Merge the partials into one row per hour and write them as the hourly table."""
     merged = rollups.hourly_rollup_merge(table(spark, data_dir, "hourly_partials"))
     out = output_dir(spark, "hourly_rollup_merge")
     merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(merged.schema).parquet(out)
 
 
 def duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytrace.operators import serving as q
 from skytrace.operators.rollups import aircraft_rollup
@@ -135,4 +136,4 @@ def live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures straight from the landed topic: parse and enrich the messages, roll
     them up per batch and aircraft, and summarise the freshly written rows."""
     rolled = aircraft_rollup(parse_with_batch(table(spark, data_dir, "flight_messages")))
-    return q.summary_metrics(rolled, as_of=None)
+    return q.summary_metrics(rolled.withColumn("last_updated", F.col("window_end")), as_of=None)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="skytrace-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
@@ -64,6 +65,7 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True, create: bool
     path = "/".join([checkpoint_root(spark), "skytrace", *parts])
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
-    if create and ("://" not in path or path.startswith("file:")):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    if create:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -41,7 +41,8 @@ def _decoded(df: DataFrame) -> DataFrame:
     is_object = (F.when(F.col("_text").isNull(), F.lit(False))
                  .when(F.col(f"_msg.{_CORRUPT}").isNull(), F.col("_msg").isNotNull())
                  .otherwise(F.json_object_keys(F.col("_text")).isNotNull()))
-    return d.withColumn("_is_object", is_object)
+    # The JSON reader stops at the end of the object; text behind it makes the value broken.
+    return d.withColumn("_is_object", is_object & F.coalesce(F.col("_text").rlike(r"\}\s*$"), F.lit(False)))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:

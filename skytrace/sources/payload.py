@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Emergency transponder codes (hijack, radio failure, general emergency) as payload text.
@@ -14,6 +14,15 @@ def _json_path(field: str) -> str:
     return f"$['{escaped}']"
 
 
+def numbers_as_text(json: Column) -> Column:
+    """JSON text with every number quoted, so that a reader keeps it as it was written.
+
+    The text is cut into strings, numbers and what stands between them.
+    """
+    tokens = F.regexp_extract_all(json, F.lit(r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+\-]*+|[^"0-9\-]++|.'), F.lit(0))
+    return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), F.concat(F.lit('"'), t, F.lit('"'))).otherwise(t)), "")
+
+
 def payload_field_lookup(messages: DataFrame, field: str = "squawk") -> DataFrame:
     """One top-level member of each payload as text.
 
@@ -22,7 +31,7 @@ def payload_field_lookup(messages: DataFrame, field: str = "squawk") -> DataFram
     """
     text = F.col("value").cast("string")
     valid = F.json_object_keys(text).isNotNull()
-    value = F.when(valid, F.get_json_object(text, _json_path(field)))
+    value = F.when(valid, F.get_json_object(numbers_as_text(text), _json_path(field)))
     return (messages.filter(F.col("value").isNotNull())
             .select(F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
                     F.col("offset").alias("kafka_offset"), value.alias("field_value")))

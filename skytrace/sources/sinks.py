@@ -1,48 +1,55 @@
-"""Writers for the stored layers.
-
-Every layer is Parquet partitioned by ``batch_id``. Writes use dynamic partition
-overwrite, so writing a batch again replaces exactly that batch's partition and adds
-nothing, which makes replays after a failure safe.
-"""
+"""Writers and readers of the stored layers, which are Parquet partitioned by ``batch_id``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+#: A setting and its value: tasks that list the folders of a table.
+LISTING = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "32")
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      sort_within: list[str] | None = None, replace: bool = True) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = True) -> None:
     """Write ``df`` partitioned by batch.
 
-    With ``replace`` (the default) only the partitions present in ``df`` are overwritten
-    (dynamic mode), leaving the others; that is what makes a replayed batch replace its
-    own rows. ``replace=False`` writes a fresh table in one pass without the staging
-    and per-partition moves dynamic overwrite needs.
+    A batch is a few seconds of traffic, so each goes to one task and one file, and all
+    tasks of a shuffle take part. With ``replace`` only the batches present in ``df`` are
+    overwritten and the others stay, which makes a replayed batch replace its own rows.
+    Without it the whole folder is written anew.
     """
     partition_by = partition_by or ["batch_id"]
-    # Gather each partition value into as few tasks as possible (one file per batch in the
-    # common case) while letting adaptive execution split a value that is too large and
-    # merge small ones; then each task writes its partitions one after another.
-    out = df.hint("rebalance", *partition_by)
-    out = out.sortWithinPartitions(*partition_by, *(sort_within or []))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(tasks, *partition_by).sortWithinPartitions(*partition_by).write.mode("overwrite")
     if replace:
-        (out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path))
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
-        out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+
 
+def write_micro_batch_rows(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's rows as a folder of their own, sorted by ``batch_id``.
+
+    A live micro-batch spans one or two batches; a backfill spans thousands, which would
+    each cost a file. Sorted, a reader skips the files and row groups of other batches.
+    """
+    (df.repartition("batch_id").sortWithinPartitions("batch_id").write.mode("overwrite")
+       .option("partitionOverwriteMode", "static").parquet(path))
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Open a partitioned table with the types it was written with.
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    Given the schema, Spark neither guesses the partition column's type nor opens a file;
+    the folders are listed by a few tasks instead of one for each batch.
+    """
+    key, value = LISTING
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        return spark.read.schema(schema).parquet(path).select(schema.names)
+    finally:
+        spark.conf.set(key, before)
 
 
 def publish_messages(messages: DataFrame, target: str, topic: str = "flight_stream",

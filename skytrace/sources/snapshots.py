@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.classify import altitude_level, flight_region_strict, velocity_kmh
 from skytrace.schemas import MESSAGE_FIELDS
+from skytrace.sources.payload import numbers_as_text
 
 # Slot number of each decoded field in a state vector (slot 12, sensors, is ignored).
 STATE_SLOTS = {
@@ -49,9 +50,10 @@ def snapshot_states(snapshots: DataFrame) -> DataFrame:
     a null element gives a null state. Invalid bodies and null, absent or empty
     ``states`` give no rows.
     """
-    p = _parsed(snapshots, "STRING").filter(F.col("_valid"))
+    slots = F.from_json(numbers_as_text(F.col("body")), "states ARRAY<ARRAY<STRING>>")
+    p = _parsed(snapshots, "STRING").filter(F.col("_valid")).withColumn("_slots", slots)
     return (p.select("snapshot_id", _poll_time(F.col("_body.time")).alias("poll_time"),
-                     F.posexplode(F.col("_body.states")).alias("state_index", "state"))
+                     F.posexplode(F.col("_slots.states")).alias("state_index", "state"))
              .select("snapshot_id", F.col("state_index").cast("int"), "poll_time", "state",
                      F.size("state").cast("int").alias("_n"))
              .withColumn("state_length", F.when(F.col("state").isNotNull(), F.col("_n")))
