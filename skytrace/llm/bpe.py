@@ -14,6 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ class Vocabulary:
         for token in self.ids:
             self.reach[token[:3]] = max(self.reach.get(token[:3], 0), len(token))
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Token ids of known runs without white space, as the bytes of 32-bit numbers.
+        self.known: dict[str, bytes] = {}
 
     @cached_property
     def tree(self) -> tuple[np.ndarray, ...]:
@@ -156,10 +158,17 @@ class Vocabulary:
 
     def learn(self, chunks: set[str]) -> None:
         """Remember the tokens of runs without white space."""
-        pieces = {c: [p.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-                      for p in PIECES.findall(c.replace("Σ", "σ").lower())] for c in chunks}
+        pieces = {c: [self.stand_in(p) for p in ([c.lower()] if c.isalpha() and c.lower().isalpha() and "Σ" not in c else
+                                                 PIECES.findall(c.replace("Σ", "σ").lower()))] for c in chunks}
         words = self.encode_words([*{p for ps in pieces.values() for p in ps}])
-        self.known.update({c: tuple(t for p in ps for t in words[p]) for c, ps in pieces.items()})
+        packed = {w: np.array(ids, dtype=np.int32).tobytes() for w, ids in words.items()}
+        self.known.update({c: b"".join([packed[p] for p in ps]) for c, ps in pieces.items()})
+
+    def stand_in(self, piece: str) -> str:
+        """A piece with one letter for each of its bytes."""
+        if piece.isascii() and piece.isprintable():
+            return piece
+        return piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
 
     def chunks(self, text: str) -> list[str]:
         """A text's runs without white space in order; special tokens stand alone."""
@@ -178,11 +187,11 @@ class Vocabulary:
         split = [self.chunks(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self.known.update({s: (i,) for s, i in self.special.items()})
+        self.known.update({s: np.int32(i).tobytes() for s, i in self.special.items()})
         if new := set().union(*split) - self.known.keys():
             self.learn(new)
         known = self.known.__getitem__
-        return [np.fromiter((t for ids in map(known, chunks) for t in ids), dtype=np.int32) for chunks in split]
+        return [np.frombuffer(b"".join(map(known, chunks)), dtype=np.int32) for chunks in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' texts joined by one space, as a vocabulary without decoder gives them."""
@@ -248,7 +257,9 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)
-                texts = [vocabulary.decode(ids) for ids in part.column(1).to_pylist()]
+                ids = part.column(1).flatten().to_numpy().tolist()
+                ends = np.cumsum([0, *pc.list_value_length(part.column(1)).fill_null(0).to_pylist()]).tolist()
+                texts = [vocabulary.decode(ids[low:high]) for low, high in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
     kind = encoded.schema["id"].dataType.simpleString()
