@@ -7,12 +7,15 @@ of terms: an insult beside the mention of a group weighs more than both alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skytrace.llm.components import cut
 from skytrace.llm.labelled import Adam, labelled_sample, sigmoid
 from skytrace.llm.words import text_blocks, word_bounds, word_hashes
 
@@ -71,34 +74,54 @@ class FactorizationMachine:
                                               for k in range(0, len(texts), 2000))])
 
 
-def telling_terms(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, most: int) -> np.ndarray:
-    """The terms whose presence differs most between the labels, by their chi-squared statistic."""
-    known, term = np.unique(terms, return_inverse=True)
-    seen = np.unique(term.astype(np.int64) * len(labels) + rows)
-    term, row = seen // len(labels), seen % len(labels)
-    count = np.bincount(term, minlength=len(known)).astype(float)
-    hits = np.bincount(term, weights=labels[row], minlength=len(known))
-    share = labels.mean()
-    gain = (hits - count * share) ** 2 / np.maximum(count * share * (1 - share), 1e-9)
-    gain[count < 3] = 0
-    best = np.argsort(-gain, kind="stable")[:most]
-    return np.sort(known[best[gain[best] > 4]])
+def telling_terms(sample: DataFrame, documents: int, share: float, most: int) -> np.ndarray:
+    """The terms whose presence differs most between the labels, by their chi-squared statistic.
+
+    Spark counts the terms, and only the chosen ones reach the driver.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column(1).to_numpy()
+            for k in range(0, len(batch), 200):
+                rows, terms = text_terms(batch.column(0).slice(k, 200))
+                order = np.lexsort((terms, rows))
+                rows, terms = rows[order], terms[order]
+                fresh = np.append(True, (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1]))[:len(rows)]
+                yield pa.RecordBatch.from_arrays([pa.array(terms[fresh].view(np.int64)), pa.array(labels[k + rows[fresh]], pa.int32())],
+                                                 ["term", "label"])
+
+    n = F.col("n")
+    gain = F.pow(F.col("hits") - n * share, F.lit(2)) / (n * share * (1 - share))
+    counts = (sample.select("text", "label").mapInArrow(distinct, "term long, label int").groupBy("term")
+              .agg(F.count("*").alias("n"), F.sum("label").alias("hits")).where((n >= 3) & (n < documents)))
+    chosen = counts.where(gain > 4).orderBy(gain.desc(), "term").limit(most).select("term").collect()
+    return np.sort(np.array([r["term"] for r in chosen], dtype=np.int64).view(np.uint64))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = SAMPLE) -> FactorizationMachine:
     """Learn from at most ``most`` labelled texts. Without any, every text scores 0.5."""
-    sample = labelled_sample(docs, labels, label, most).toArrow()
-    texts, y = sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32)
-    if isinstance(texts, pa.ChunkedArray):
-        texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
+    sample = cut(labelled_sample(docs, labels, label, most))
+    documents, share = sample.agg(F.count("*"), F.avg("label")).first()
+    terms = telling_terms(sample, documents, share, TERMS) if documents and 0 < share < 1 else np.zeros(0, np.uint64)
     random = np.random.default_rng(7)
-    terms = telling_terms(*text_terms(texts), y, TERMS) if len(y) else np.zeros(0, np.uint64)
     machine = FactorizationMachine(terms, np.zeros(1, np.float32), np.zeros(len(terms), np.float32),
                                    random.normal(0, 0.01, (len(terms), FACTORS)).astype(np.float32))
-    if not len(y):
+    if not documents:
         return machine
-    x = machine.present(texts)
-    share = min(max(float(y.mean()), 0.01), 0.99)
+
+    def held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 1000):
+                part = batch.slice(k, 1000)
+                bits = np.packbits(machine.present(part.column(0)).astype(bool), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array([b.tobytes() for b in bits], pa.binary()), part.column(1)], ["bits", "label"])
+
+    seen = sample.select("text", "label").mapInArrow(held, "bits binary, label int").toArrow()
+    y = seen["label"].to_numpy().astype(np.float32)
+    bits = np.frombuffer(b"".join(seen["bits"].to_pylist()), dtype=np.uint8).reshape(len(y), -1)
+    x = np.unpackbits(bits, axis=1)[:, :len(terms)].astype(np.float32)
+    share = min(max(share, 0.01), 0.99)
     machine.bias[0] = np.log(share / (1 - share))
     adam = Adam([machine.bias, machine.weights, machine.vectors], RATE)
     for _ in range(STEPS):
