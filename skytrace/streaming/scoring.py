@@ -9,10 +9,8 @@ Output partitions are keyed by the micro-batch number, so a replay overwrites th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytrace.models.scoring import score_rows
-from skytrace.sources.sinks import write_partitioned
 
 OUTPUT_COLUMNS = ["id", "icao24", "last_updated", "predicted_velocity", "cluster_id", "anomaly_score"]
 
@@ -24,8 +22,8 @@ def start_scoring(spark: SparkSession, rollup_stream: DataFrame, models, out_dir
 
     def each(batch: DataFrame, epoch: int) -> None:
         scored = score_rows(batch, velocity, clusterer, forest, normalize="stored")
-        write_partitioned(scored.select(*OUTPUT_COLUMNS).withColumn("epoch", F.lit(int(epoch))),
-                          out_dir, ["epoch"])
+        # A folder of its own for each micro-batch: repeating one replaces its rows.
+        scored.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
 
     return (rollup_stream.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
