@@ -47,6 +47,18 @@ def document_simhashes(docs: DataFrame, shingle_words: int = 3, id_col: str = "d
         hashed, f"id {kind}, simhash long")
 
 
+def shared_blocks() -> list[tuple[int, ...]]:
+    """Bit positions of every choice of blocks in which two close fingerprints agree at least once."""
+    return [tuple(k for block in blocks for k in range(block * WIDTH, (block + 1) * WIDTH))
+            for blocks in combinations(range(BLOCKS), BLOCKS - MAX_DISTANCE)]
+
+
+def block_values() -> Column:
+    """For each choice of blocks a hash of what ``simhash`` holds there."""
+    return F.array(*(F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(signed(sum(1 << b for b in held)))))
+                     for k, held in enumerate(shared_blocks())))
+
+
 def close_pairs(prints: DataFrame) -> DataFrame:
     """Pairs (``simhash``, ``near``) that connect all distinct fingerprints at most two bits apart.
 
@@ -57,15 +69,11 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     therefore gathers 65 fingerprints at most, and linking each to the least of them loses no
     connection, however many close copies a text has.
     """
-    shared = [*combinations(range(BLOCKS), BLOCKS - MAX_DISTANCE)]
-    bits = [[k for block in blocks for k in range(block * WIDTH, (block + 1) * WIDTH)] for blocks in shared]
-    filed = prints.select("simhash").distinct().select("simhash", F.posexplode(F.array(*(
-        F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(signed(sum(1 << b for b in held))))) for k, held in enumerate(bits))))
-        .alias("table", "value"))
+    filed = prints.select("simhash").distinct().select("simhash", F.posexplode(block_values()).alias("table", "value"))
     common = cut(filed.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value"))
     candidates = filed.join(common, "value").groupBy("simhash").agg(F.collect_set("table").alias("tables"))
     flips = F.array(*(F.array(F.lit(0).cast("long"), *(F.lit(signed(1 << b)).cast("long") for b in range(64) if b not in held))
-                      for held in bits))
+                      for held in shared_blocks()))
     meeting = candidates.select("simhash", F.explode(F.array_distinct(F.flatten(
         F.transform("tables", lambda k: F.get(flips, k))))).alias("flip"))
     return (meeting.groupBy(F.col("simhash").bitwiseXOR(F.col("flip")).alias("value"))
