@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.operators.features import complete, scale_stats, scaled_columns
@@ -47,8 +47,10 @@ def _initial_centres(points: DataFrame, runs: list[tuple[int, int]], seed: int)
         if best:
             yield pd.concat(best.values(), ignore_index=True)
 
+    least = F.row_number().over(Window.partitionBy("run").orderBy("h", "id"))
     cands = (points.select("id", "x", hashes.alias("h"))
                    .mapInPandas(pick, "run int, h long, id long, x array<double>")
+                   .withColumn("place", least).where(F.col("place") <= max(ks))
                    .toPandas())
     centres = []
     for r, k in enumerate(ks):
@@ -203,12 +205,13 @@ def fit_cluster_model(rows: DataFrame, features: list[str], k: int = 6, starts:
                       seed: int = 42, max_iter: int = 300) -> FlightClusterModel:
     """Standardise complete rows, run ``starts`` seeded k-means starts and keep the one
     with the lowest within-cluster sum of squares; clusters are numbered by ascending
-    centre of the first feature, then the second."""
+    centre of the first feature, then the second. A start ends when its centres stand
+    still, so each centre is the mean of its points."""
     pts_rows = complete(rows, features)
     stats = scale_stats(pts_rows, features)
     scaled = pts_rows.select("id", *[c.alias(n) for n, c in scaled_columns(stats).items()])
     points = _points(scaled, features).persist()
-    fits = multi_start_kmeans(points, [(k, s) for s in range(starts)], seed, max_iter)
+    fits = multi_start_kmeans(points, [(k, s) for s in range(starts)], seed, max_iter, tol=1e-9)
     points.unpersist()
     centres, _ = min(fits, key=lambda f: f[1])
     order = np.lexsort((centres[:, 1], centres[:, 0])) if centres.shape[1] > 1 else np.argsort(centres[:, 0])
@@ -245,33 +248,26 @@ def standardised_labelled(rollup: DataFrame, features: list[str], label: str = "
                        *[c.alias(n) for n, c in scaled_columns(stats).items()])
 
 
-def davies_bouldin(rollup: DataFrame, features: list[str], label: str = "cluster_id",
-                   max_clusters: int = 10_000) -> tuple[int, float]:
+def davies_bouldin(rollup: DataFrame, features: list[str], label: str = "cluster_id") -> tuple[int, float]:
     """Davies–Bouldin index of stored labels in standardised space.
 
-    Centroids are one grouped aggregate (one row per cluster); each point's distance to
-    its own centroid is column arithmetic against those few literals.
+    Points meet their own centroid in a join. One row per cluster reaches the driver, which
+    compares the clusters with each other.
     """
     pts = standardised_labelled(rollup, features, label)
-    cents = pts.groupBy("label").agg(*[F.avg(c).alias(c) for c in features]).orderBy("label").limit(
-        max_clusters + 1).toPandas()
-    if len(cents) > max_clusters:
-        raise ValueError("too many clusters for the Davies-Bouldin index")
-    k = len(cents)
+    cents = pts.groupBy("label").agg(*[F.avg(c).alias(f"mean_{c}") for c in features])
+    dist = F.sqrt(sum((F.col(c) - F.col(f"mean_{c}")) ** 2 for c in features))
+    clusters = (pts.join(cents, "label").groupBy("label")
+                   .agg(F.avg(dist).alias("spread"), *[F.first(f"mean_{c}").alias(c) for c in features])
+                   .orderBy("label").toPandas())
+    k = len(clusters)
     if k < 2:
         return k, 0.0
-    dist = None
-    for _, row in cents.iterrows():
-        d = F.sqrt(sum((F.col(c) - F.lit(float(row[c]))) ** 2 for c in features))
-        dist = F.when(F.col("label") == F.lit(row["label"]), d) if dist is None else dist.when(
-            F.col("label") == F.lit(row["label"]), d)
-    spread = pts.groupBy("label").agg(F.avg(dist).alias("s")).toPandas().set_index("label")["s"]
-    c = cents[features].to_numpy()
-    s = np.array([spread[l] for l in cents["label"]])
+    c, s = clusters[features].to_numpy(), clusters["spread"].to_numpy()
     worst = []
     for i in range(k):
-        ratios = [(s[i] + s[j]) / np.sqrt(((c[i] - c[j]) ** 2).sum()) for j in range(k) if j != i]
-        worst.append(max(ratios))
+        apart = np.delete(np.sqrt(((c - c[i]) ** 2).sum(axis=1)), i)
+        worst.append((np.delete(s + s[i], i) / apart).max())
     return k, float(np.mean(worst))
 
 
@@ -289,52 +285,34 @@ def silhouette(rollup: DataFrame, features: list[str], label: str = "cluster_id"
     if n == 0:
         pts.unpersist()
         return 0, 0.0
-    labels = [r[0] for r in pts.select("label").distinct().limit(10_001).collect()]
-    if len(labels) < 2:
-        pts.unpersist()
-        return n, 0.0
     sample = (pts.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), "id").limit(sample_size)
                  .toPandas())
     sx = sample[features].to_numpy(dtype=float)
-    lab_index = {l: i for i, l in enumerate(sorted(labels))}
-    slab = np.array([lab_index[l] for l in sample["label"]])
-    L = len(labels)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((len(sx), L))
-        counts = np.zeros(L)
         for pdf in batches:
             if pdf.empty:
                 continue
+            pdf = pdf.sort_values("label")
             x = pdf[features].to_numpy(dtype=float)
-            li = np.array([lab_index[l] for l in pdf["label"]])
-            counts += np.bincount(li, minlength=L)
-            for start in range(0, len(x), 512):
-                xb = x[start:start + 512]
-                d = np.sqrt(((sx[:, None, :] - xb[None, :, :]) ** 2).sum(axis=2))
-                for j in range(L):
-                    m = li[start:start + 512] == j
-                    if m.any():
-                        sums[:, j] += d[:, m].sum(axis=1)
-        rows = [(i, j, float(sums[i, j])) for i in range(len(sx)) for j in range(L)]
-        rows += [(-1, j, float(counts[j])) for j in range(L)]
-        yield pd.DataFrame(rows, columns=["i", "j", "v"])
-
-    tot = (pts.select("label", *features).mapInPandas(partial, "i int, j int, v double")
-              .groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas())
+            labels, starts, counts = np.unique(pdf["label"].to_numpy(), return_index=True, return_counts=True)
+            for at in range(0, len(sx), 64):
+                some = sx[at:at + 64]
+                d = np.sqrt(((some[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+                yield pd.DataFrame({"i": np.repeat(np.arange(at, at + len(some)), len(labels)),
+                                    "label": np.tile(labels, len(some)), "n": np.tile(counts, len(some)),
+                                    "far": np.add.reduceat(d, starts, axis=1).ravel()})
+
+    kind = pts.schema["label"].dataType.simpleString()
+    own = pts.sparkSession.createDataFrame([*enumerate(sample["label"].tolist())], f"i int, own {kind}")
+    mine = F.col("label") == F.col("own")
+    nearness = (pts.select("label", *features).mapInPandas(partial, f"i int, label {kind}, n long, far double")
+                   .groupBy("i", "label").agg(F.sum("n").alias("n"), F.sum("far").alias("far"))
+                   .join(own, "i").groupBy("i")
+                   .agg(F.max(F.when(mine & (F.col("n") > 1), F.col("far") / (F.col("n") - 1))).alias("a"),
+                        F.min(F.when(~mine, F.col("far") / F.col("n"))).alias("b")))
+    # Alone in its cluster, or with no other cluster, a point scores zero.
+    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.when(F.col("b").isNotNull(), F.greatest("a", "b"))), F.lit(0.0))
+    mean = nearness.agg(F.avg(score)).first()[0]
     pts.unpersist()
-    counts = tot[tot["i"] == -1].set_index("j")["v"].reindex(range(L), fill_value=0).to_numpy()
-    sums = np.zeros((len(sx), L))
-    t = tot[tot["i"] >= 0]
-    sums[t["i"].to_numpy(), t["j"].to_numpy()] = t["v"].to_numpy()
-    scores = []
-    for i in range(len(sx)):
-        own = slab[i]
-        if counts[own] <= 1:
-            scores.append(0.0)
-            continue
-        a = sums[i, own] / (counts[own] - 1)
-        others = [sums[i, j] / counts[j] for j in range(L) if j != own and counts[j] > 0]
-        b = min(others)
-        scores.append(0.0 if max(a, b) == 0 else (b - a) / max(a, b))
-    return n, float(np.mean(scores))
+    return n, float(mean)

@@ -11,6 +11,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skytrace.session import path_exists
+
 REGISTRY_DDL = ("id BIGINT, model_name STRING, model_type STRING, version STRING, "
                 "training_rows INT, metric_name STRING, metric_value DOUBLE, "
                 "artifact_path STRING, trained_at TIMESTAMP, is_active BOOLEAN")
@@ -32,11 +34,10 @@ def register_run(spark: SparkSession, registry_path: str, model_name: str, model
                  artifact_path: str, trained_at: _dt.datetime | None = None) -> DataFrame:
     """Append one active run; older runs of the name become inactive on read."""
     trained_at = trained_at or _dt.datetime.now(_dt.timezone.utc)
-    try:
-        existing = spark.read.parquet(registry_path)
+    next_id = 1
+    if path_exists(spark, registry_path):
+        existing = spark.read.schema(REGISTRY_DDL).parquet(registry_path)
         next_id = (existing.agg(F.max("id")).first()[0] or 0) + 1
-    except Exception:
-        next_id = 1
     row = [(int(next_id), model_name, model_type, version_of(trained_at), int(training_rows),
             metric_name, None if metric_value is None else float(metric_value), artifact_path,
             trained_at if trained_at.tzinfo else trained_at.replace(tzinfo=_dt.timezone.utc), True)]

@@ -7,12 +7,13 @@ was never saved returns ``None``.
 from __future__ import annotations
 
 import importlib
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import SparkSession
 
+from skytrace.session import path_exists
+
 
 def model_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -24,18 +25,10 @@ def save_model(model, root: str, name: str) -> str:
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(os.path.join(path.replace("file:", ""), "metadata"))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/metadata")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def load_model(spark: SparkSession, root: str, name: str):
     """The model saved under ``name``, or ``None`` when there is none."""
     path = model_path(root, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, f"{path}/metadata"):
         return None
     cls = DefaultParamsReader.loadMetadata(path, spark.sparkContext)["class"]
     if cls.endswith("PipelineModel"):

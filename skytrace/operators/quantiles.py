@@ -20,8 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_KEYS = 10_000
-
 
 def _long(df: DataFrame, columns: list[str], group_cols: list[str]) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
@@ -86,17 +84,20 @@ def _narrow(long: DataFrame, names: list[str], targets: list[_Target], accuracy:
     for i, (t, (lo, hi)) in enumerate(zip(targets, news)):
         below = t.below + c[f"lt{i}"]
         inside, eq_lo, eq_hi = c[f"in{i}"], c[f"eqlo{i}"], c[f"eqhi{i}"]
-        if lo == hi or below + eq_lo > t.rank:
-            t.value = lo if below + eq_lo > t.rank or lo == hi else None
-            if t.value is not None:
-                continue
-        if below + inside - eq_hi <= t.rank:
+        if t.rank < below:
+            # The approximate bounds lie above the target.
+            t.hi, t.hi_open, t.inside = lo, True, below - t.below
+        elif t.rank < below + eq_lo:
+            t.value = lo
+        elif t.rank >= below + inside:
+            # The approximate bounds lie below the target.
+            t.lo, t.lo_open, t.inside, t.below = hi, True, t.below + t.inside - below - inside, below + inside
+        elif t.rank >= below + inside - eq_hi:
             t.value = hi
-            continue
-        # The target lies strictly between the two edges; drop the tied edge values.
-        t.lo, t.hi, t.lo_open, t.hi_open = lo, hi, True, True
-        t.below = below + eq_lo
-        t.inside = inside - eq_lo - eq_hi
+        else:
+            # The target lies strictly between the two edges; drop the tied edge values.
+            t.lo, t.hi, t.lo_open, t.hi_open = lo, hi, True, True
+            t.below, t.inside = below + eq_lo, inside - eq_lo - eq_hi
 
 
 def _select(long: DataFrame, names: list[str], targets: list[_Target]) -> None:
@@ -132,9 +133,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     group_cols = group_cols or []
     names = [*group_cols, "column_name"]
     long = _long(df, columns, group_cols)
-    counts = long.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).limit(MAX_KEYS + 1).collect()
-    if len(counts) > MAX_KEYS:
-        raise ValueError("too many groups for exact quantiles; use approx_quantiles")
+    counts = long.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).collect()
     spark = df.sparkSession
     targets: dict[tuple, _Target] = {}
     for row in counts:

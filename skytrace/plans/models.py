@@ -79,16 +79,15 @@ def train_anomaly(spark: SparkSession, data_dir: str, root: str, trees: int = 20
     n = rows.count()
     if n < MIN_ROWS:
         rows.unpersist()
-        return None, n, None, None
+        return None, n, None
     model = isolation_forest.fit_isolation_forest(rows, ANOMALY_FEATURES, trees=trees, seed=seed)
-    scored = isolation_forest.normalized_scores(model.transform(rows)).select("id", "anomaly_score")
-    scored = scored.persist()
+    scored = isolation_forest.normalized_scores(model.transform(rows))
     rate = scored.agg(F.avg(F.when(F.col("anomaly_score") >= FLAG_THRESHOLD, 100.0).otherwise(0.0))).first()[0]
     rows.unpersist()
     path = save_model(model, root, ANOMALY)
     registry.register_run(spark, _registry_path(root), ANOMALY, "IsolationForest", n,
                           "anomaly_rate_pct", rate, path)
-    return model, n, rate, scored
+    return model, n, rate
 
 
 def stored_or_trained(spark: SparkSession, data_dir: str, name: str):
@@ -151,7 +150,7 @@ def cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = _clustered(spark, data_dir)
     if model is None:
         return rows.select("id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("inertia")).limit(0)
-    assigned = model.with_distance(model.transform(rows)).persist()
+    assigned = model.with_distance(model.transform(rows))
     inertia = assigned.agg(F.sum("sq_distance")).first()[0] or 0.0
     return assigned.select("id", "cluster_id", F.lit(float(inertia)).alias("inertia"))
 
@@ -260,7 +259,7 @@ def model_training(spark: SparkSession, data_dir: str, model: str = "all") -> Da
         models[CLUSTERER] = m
         report.append((CLUSTERER, n, m is not None, "silhouette", sil))
     if "a" in chosen:
-        m, n, rate, _ = train_anomaly(spark, data_dir, root)
+        m, n, rate = train_anomaly(spark, data_dir, root)
         models[ANOMALY] = m
         report.append((ANOMALY, n, m is not None, "anomaly_rate_pct", rate))
     if model == "all" and all(models.get(n) is not None for n in (VELOCITY, CLUSTERER, ANOMALY)):

@@ -60,12 +60,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system as Spark sees them, on local disks and shared stores alike."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = hadoop_path(spark, path)
+    return files.exists(found)
+
+
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = True, create: bool = True) -> str:
     """A folder under the shared checkpoint root; unique per call when ``fresh``."""
     path = "/".join([checkpoint_root(spark), "skytrace", *parts])
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
     if create:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+        folder, files = hadoop_path(spark, path)
+        files.mkdirs(folder)
     return path
