@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import layers, rollups
+from skytrace.operators import layers, rollups, sessions
 from skytrace.plans.common import output_dir, table
 from skytrace.schemas import COUNTRY_COLUMNS, HOURLY_COLUMNS, ROLLUP_COLUMNS, STAGING_COLUMNS
 from skytrace.sources import messages as msg
@@ -42,6 +42,11 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.parse_messages(table(spark, data_dir, "flight_messages"))
 
 
+def flight_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Split each aircraft's reports into flights, with duration, distance and greatest altitude."""
+    return sessions.flight_sessions(parse_messages(spark, data_dir), gap_minutes)
+
+
 def batch_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.batch_record_counts(table(spark, data_dir, "flight_messages"))
 
