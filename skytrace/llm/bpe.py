@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words whose encoding a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 NEVER = 1 << 40
+#: Words merged side by side at a time.
+MERGED = 50_000
 
 # The split pattern of the word-end vocabulary; texts are lower-cased before it applies.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -37,6 +39,12 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + k) for k, b in enumerate(rest)}
 
 
+def packed(tokens: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Cut neighbouring tokens into the bytes of each word's 32-bit numbers."""
+    data, ends = tokens.astype(np.int32).tobytes(), (4 * np.cumsum([0, *sizes])).tolist()
+    return [data[low:high] for low, high in zip(ends, ends[1:])]
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of a vocabulary file whose words end in a marker."""
 
@@ -51,10 +59,15 @@ class Vocabulary:
         self.ranks = {(self.ids[a], self.ids[b]): k for k, (a, b) in reversed([*enumerate(pairs)])}
         self.merged = {(self.ids[a], self.ids[b]): self.ids[a + b] for a, b in pairs}
         self.letters = {b: c for b, c in byte_letters().items() if b != ord(c)}
-        #: By their first letters, the length of the longest token.
-        self.reach: dict[str, int] = {}
+        #: Tokens that end a word, by their text, and the longest of them.
+        self.ends = {t.removesuffix(self.end): i for t, i in self.ids.items() if t.endswith(self.end)}
+        self.longest_end = max(map(len, self.ends), default=0)
+        #: By their first three letters, the lengths of the other tokens, longest first.
+        sizes: dict[str, set[int]] = {}
         for token in self.ids:
-            self.reach[token[:3]] = max(self.reach.get(token[:3], 0), len(token))
+            if not self.end or not token.endswith(self.end):
+                sizes.setdefault(token[:3], {1, 2}).add(len(token))
+        self.sizes = {start: sorted(found, reverse=True) for start, found in sizes.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         #: Token ids of known runs without white space, as the bytes of 32-bit numbers.
         self.known: dict[str, bytes] = {}
@@ -78,6 +91,14 @@ class Vocabulary:
         order = np.argsort(keys)
         return keys[order], np.array([*self.ranks.values()], dtype=np.int64)[order]
 
+    @cached_property
+    def merge_results(self) -> np.ndarray:
+        """The token that each merge makes, by rank."""
+        made = np.zeros(max(self.ranks.values(), default=0) + 1, dtype=np.int64)
+        for pair, rank in self.ranks.items():
+            made[rank] = self.merged[pair]
+        return made
+
     def merge_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys, ranks = self.merge_table
         wanted = a << 32 | b
@@ -111,58 +132,90 @@ class Vocabulary:
             b[at[~first]] = left[b[at[~first]]]
         return good
 
+    @cached_property
+    def letter_ids(self) -> np.ndarray:
+        """Tokens of single letters within a word (first row) and at its end, by code point; -1: none."""
+        letters = [*map(chr, range(0x200))]
+        return np.array([[self.ids.get(x, -1) for x in letters], [self.ids.get(x + self.end, -1) for x in letters]])
+
     def propose(self, word: str) -> list[int] | None:
         """Greedy longest match; None where a letter has no token."""
         out, start, n = [], 0, len(word)
-        while start < n:
-            for stop in range(min(n, start + self.reach.get(word[start:start + 3], 2)), start, -1):
-                token = self.ids.get(word[start:] + self.end if stop == n else word[start:stop])
-                if token is not None:
+        while True:
+            if n - start <= self.longest_end and (token := self.ends.get(word[start:])) is not None:
+                out.append(token)
+                return out
+            for size in self.sizes.get(word[start:start + 3], (2, 1)):
+                if start + size < n and (token := self.ids.get(word[start:start + size])) is not None:
                     out.append(token)
-                    start = stop
+                    start += size
                     break
             else:
                 return None
-        return out
-
-    def merge(self, word: str) -> list[int]:
-        """Exact merging: the lowest-ranked adjacent pair first, the leftmost of equals."""
-        letters = [*word[:-1], word[-1] + self.end]
-        parts = [self.ids[x] for x in letters if x in self.ids]
-        ranks = [self.ranks.get(pair, NEVER) for pair in zip(parts, parts[1:])]
-        while ranks and (rank := min(ranks)) < NEVER:
-            at = ranks.index(rank)
-            parts[at:at + 2] = [self.merged[parts[at], parts[at + 1]]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = self.ranks.get((parts[at - 1], parts[at]), NEVER)
-            if at < len(ranks):
-                ranks[at] = self.ranks.get((parts[at], parts[at + 1]), NEVER)
-        return parts
-
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
-        """Tokens of each distinct word (letters stand for bytes)."""
-        proposed = {w: self.propose(w) for w in words}
-        sure = {w: p for w, p in proposed.items() if p}
-        sizes = np.array([len(p) for p in sure.values()], dtype=np.int64)
-        tokens = np.fromiter((t for p in sure.values() for t in p), dtype=np.int64)
+
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Exact merging of many words side by side: the tokens of all words, and how many each has.
+
+        Every pass merges one pair in each unfinished word, the lowest-ranked, of equals the
+        leftmost. Letters without a token are left out.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4")
+        last = np.zeros(len(codes), dtype=np.int64)
+        last[np.cumsum(sizes) - 1] = 1
+        parts, word = self.letter_ids[last, codes], np.repeat(np.arange(len(words)), sizes)
+        parts, word = parts[parts >= 0], word[parts >= 0]
+        done: list[tuple[np.ndarray, np.ndarray]] = [(word[:0], parts[:0])]
+
+        def ranks_at(places: np.ndarray) -> np.ndarray:
+            after = np.minimum(places + 1, len(parts) - 1)
+            return np.where((word[after] == word[places]) & (after > places), self.merge_ranks(parts[places], parts[after]), NEVER)
+
+        ranks = ranks_at(np.arange(len(parts)))
+        while len(parts):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            least = np.repeat(np.minimum.reduceat(ranks, starts), np.diff([*starts, len(word)]))
+            going = least < NEVER
+            if not going.all():
+                done.append((word[~going], parts[~going]))
+                parts, word, ranks, least = parts[going], word[going], ranks[going], least[going]
+            at = np.flatnonzero(ranks == least)
+            at = at[np.append(True, word[at[1:]] != word[at[:-1]])[:len(at)]]
+            parts[at] = self.merge_results[ranks[at]]
+            stays = np.ones(len(parts), dtype=bool)
+            stays[at + 1] = False
+            parts, word, ranks = parts[stays], word[stays], ranks[stays]
+            at -= np.arange(len(at))
+            before = at[at > 0] - 1
+            ranks[at], ranks[before] = ranks_at(at), ranks_at(before)
+        word, parts = (np.concatenate(x) for x in zip(*done))
+        return parts[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Tokens of each distinct word (letters stand for bytes), as the bytes of 32-bit numbers."""
+        proposed = [*map(self.propose, words)]
+        sizes = np.array([len(p or ()) for p in proposed], dtype=np.int64)
+        tokens = np.fromiter((t for p in proposed if p for t in p), dtype=np.int64)
         word = np.repeat(np.arange(len(sizes)), sizes)
-        fails = np.zeros(len(sizes), dtype=bool)
+        fails = sizes == 0
         fails[word[~self.tree[3][tokens]]] = True
         inner = np.flatnonzero(word[1:] == word[:-1])
         pairs, back = np.unique(tokens[inner] << 32 | tokens[inner + 1], return_inverse=True)
         good = self.compatible(pairs >> 32, pairs & 0xFFFFFFFF)
         fails[word[inner[~good[back]]]] = True
-        failing = {w for w, f in zip(sure, fails) if f}
-        return {w: self.merge(w) if w in failing or not p else p for w, p in proposed.items()}
+        encoded = dict(zip(words, packed(tokens, sizes)))
+        failing = [words[k] for k in np.flatnonzero(fails)]
+        for low in range(0, len(failing), MERGED):
+            some = failing[low:low + MERGED]
+            encoded.update(zip(some, packed(*self.merge(some))))
+        return encoded
 
     def learn(self, chunks: set[str]) -> None:
         """Remember the tokens of runs without white space."""
         pieces = {c: [self.stand_in(p) for p in ([c.lower()] if c.isalpha() and c.lower().isalpha() and "Σ" not in c else
                                                  PIECES.findall(c.replace("Σ", "σ").lower()))] for c in chunks}
         words = self.encode_words([*{p for ps in pieces.values() for p in ps}])
-        packed = {w: np.array(ids, dtype=np.int32).tobytes() for w, ids in words.items()}
-        self.known.update({c: b"".join([packed[p] for p in ps]) for c, ps in pieces.items()})
+        self.known.update({c: words[ps[0]] if len(ps) == 1 else b"".join([words[p] for p in ps]) for c, ps in pieces.items()})
 
     def stand_in(self, piece: str) -> str:
         """A piece with one letter for each of its bytes."""
