@@ -54,10 +54,13 @@ class Vocabulary:
         self.end = model["end_of_word_suffix"] or ""
         self.ids: dict[str, int] = model["vocab"]
         self.special = {x["content"]: x["id"] for x in stored["added_tokens"]}
-        self.tokens = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
+        #: Texts of all tokens, by id.
+        texts = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
+        self.tokens = pa.array(map(texts.get, range(max(texts) + 1)), pa.string())
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.ranks = {(self.ids[a], self.ids[b]): k for k, (a, b) in reversed([*enumerate(pairs)])}
-        self.merged = {(self.ids[a], self.ids[b]): self.ids[a + b] for a, b in pairs}
+        #: The two parts of every merge in one number, and the token it makes, by rank.
+        self.merges = np.array([self.ids[a] << 32 | self.ids[b] for a, b in pairs], dtype=np.int64)
+        self.merge_results = np.array([self.ids[a + b] for a, b in pairs], dtype=np.int64)
         self.letters = {b: c for b, c in byte_letters().items() if b != ord(c)}
         #: Tokens that end a word, by their text, and the longest of them.
         self.ends = {t.removesuffix(self.end): i for t, i in self.ids.items() if t.endswith(self.end)}
@@ -75,29 +78,20 @@ class Vocabulary:
     @cached_property
     def tree(self) -> tuple[np.ndarray, ...]:
         """For each token the rank of its merge (-1: a single letter), its two parts, and whether its text encodes to itself."""
-        size = max(self.tokens) + 1
+        size = len(self.tokens)
         rank, left, right = np.full(size, -1, np.int64), np.zeros(size, np.int64), np.zeros(size, np.int64)
-        own = np.ones(size, dtype=bool)
-        for (a, b), k in self.ranks.items():
-            whole = self.merged[a, b]
-            own[whole] &= rank[whole] < 0
-            rank[whole], left[whole], right[whole] = k, a, b
+        keys, ranks = self.merge_table
+        latest = np.argsort(-ranks)
+        keys, ranks = keys[latest], ranks[latest]
+        whole = self.merge_results[ranks]
+        rank[whole], left[whole], right[whole] = ranks, keys >> 32, keys & 0xFFFFFFFF
+        own = np.bincount(whole, minlength=size) < 2
         return rank, left, right, own
 
     @cached_property
     def merge_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """All merges as sorted keys with their ranks."""
-        keys = np.array([a << 32 | b for a, b in self.ranks], dtype=np.int64)
-        order = np.argsort(keys)
-        return keys[order], np.array([*self.ranks.values()], dtype=np.int64)[order]
-
-    @cached_property
-    def merge_results(self) -> np.ndarray:
-        """The token that each merge makes, by rank."""
-        made = np.zeros(max(self.ranks.values(), default=0) + 1, dtype=np.int64)
-        for pair, rank in self.ranks.items():
-            made[rank] = self.merged[pair]
-        return made
+        """All merges as sorted keys with their ranks; of a repeated one the first counts."""
+        return np.unique(self.merges, return_index=True)
 
     def merge_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys, ranks = self.merge_table
@@ -246,9 +240,12 @@ class Vocabulary:
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, chunks)), dtype=np.int32) for chunks in split]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' texts joined by one space, as a vocabulary without decoder gives them."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of each list's tokens joined by one space, as a vocabulary without decoder gives them."""
+        tokens = self.tokens.take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.append(0, sizes), dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens), " ")
 
 
 _OPEN: dict[int, Vocabulary] = {}
@@ -269,7 +266,7 @@ def share_vocabulary(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[list[str]]:
+def slices(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[list[str]]:
     """Texts in groups of a bounded size; null texts are empty."""
     group, size = [], 0
     for text in column:
@@ -281,9 +278,15 @@ def slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[list[str]]:
     yield group
 
 
-def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and token ``ids`` (array of int) of every row's whole text; a null text has none."""
+def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """``id`` and token ``ids`` (array of int) of every row's whole text; a null text has none.
+
+    With ``decode`` also the ``text`` that the ids decode to, made by the same Python worker, so
+    that an executor holds one vocabulary for each core and not two.
+    """
     shared = share_vocabulary(docs.sparkSession, vocabulary_path)
+    names = ["id", "ids", "text"] if decode else ["id", "ids"]
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = opened(shared)
@@ -293,12 +296,13 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
                 ids = vocabulary.encode(texts)
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), lists], ["id", "ids"])
+                columns = [batch.column(0).slice(done, len(texts)), lists]
+                yield pa.RecordBatch.from_arrays([*columns, vocabulary.decode(lists)] if decode else columns, names)
                 done += len(texts)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        encoded, f"id {kind}, ids array<int>")
+        encoded, f"id {kind}, ids array<int>" + ", text string" * decode)
 
 
 def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -310,10 +314,7 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part = batch.slice(k, 500)
-                ids = part.column(1).flatten().to_numpy().tolist()
-                ends = np.cumsum([0, *pc.list_value_length(part.column(1)).fill_null(0).to_pylist()]).tolist()
-                texts = [vocabulary.decode(ids[low:high]) for low, high in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, vocabulary.decode(part.column(1))], ["id", "ids", "text"])
 
     kind = encoded.schema["id"].dataType.simpleString()
     return encoded.select("id", "ids").mapInArrow(decoded, f"id {kind}, ids array<int>, text string")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.llm.bpe import decode_ids, encode_texts
+from skytrace.llm.bpe import encode_texts
 from skytrace.llm.chat import conversation_digests, format_turns, text_parts
 from skytrace.llm.decontaminate import benchmark_overlaps
 from skytrace.llm.fingerprints import as_text, balances, fingerprint, likeness
@@ -94,8 +94,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of the text they decode to."""
-    path = vocabulary_path()
-    return token_digests(decode_ids(encode_texts(corpus_table(spark, data_dir, "documents"), path), path))
+    return token_digests(encode_texts(corpus_table(spark, data_dir, "documents"), vocabulary_path(), decode=True))
 
 
 def token_digests(decoded: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ def test_encoding_matches_the_tokenizers_library(spark):
     texts = [None, "", "It's LOLOLOL aaaaaaa 1234!?", "ΑΣ é \x1cx\x85y <|endoftext|>z", "naïve 漢字 🎉" * 300]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
     rows = {r["id"]: r for r in decode_ids(encode_texts(docs, vocabulary_path()), vocabulary_path()).collect()}
+    assert rows == {r["id"]: r for r in encode_texts(docs, vocabulary_path(), decode=True).collect()}
     library = Tokenizer.from_file(vocabulary_path())
     for k, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
