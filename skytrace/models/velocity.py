@@ -85,3 +85,16 @@ def predict_velocity(model: PipelineModel, rows: DataFrame) -> DataFrame:
     f = with_flight_features(rows.drop("predicted_velocity", "prediction"))
     filled = impute_with(f, medians(f, features))
     return model.transform(filled).withColumnRenamed("prediction", "predicted_velocity")
+
+
+def predict_observations(model: PipelineModel, staged: DataFrame) -> DataFrame:
+    """One predicted speed per staged observation, beside the features it was made from.
+
+    An absent altitude, heading or vertical rate takes the median over ``staged``. Staged rows
+    have no ground counts, so their ground ratio is 0, and their speed comes from ``velocity``.
+    """
+    own = ["baro_altitude", "true_track", "vertical_rate"]
+    rows = staged.select("id", *(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in own),
+                         F.lit(0.0).alias("on_ground_ratio"), (F.col("velocity") * 3.6).alias(VELOCITY_TARGET))
+    return (model.transform(impute_with(rows, medians(rows, own)))
+            .select("id", *own, "on_ground_ratio", VELOCITY_TARGET, F.col("prediction").alias("predicted_velocity")))

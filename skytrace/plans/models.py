@@ -137,6 +137,14 @@ def predict_velocity_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_velocity(spark, data_dir)
 
 
+def predict_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed of every staged observation by the stored speed model (trained when not stored)."""
+    model = stored_or_trained(spark, data_dir, VELOCITY)
+    if model is None:
+        raise FileNotFoundError("no stored speed model, and too few rollup rows to train one")
+    return velocity.predict_observations(model, table(spark, data_dir, "staged_observations"))
+
+
 # Clustering --------------------------------------------------------------------------------
 
 def _clustered(spark: SparkSession, data_dir: str):

@@ -42,6 +42,15 @@ def test_speed_model_recovers_planted_slope_and_round_trips(spark):
     assert load_model(spark, root, "never_saved") is None
 
 
+def test_staged_observations_take_medians_for_absent_features(spark):
+    model = velocity.fit_velocity_model(train_test_split(planted_speed(spark, n=300)), max_iter=3).model
+    staged = spark.createDataFrame([(1, 1000.0, 90.0, 0.0, 100.0), (2, None, float("nan"), None, None), (3, 3000.0, 10.0, 2.0, 50.0)],
+                                   "id long, baro_altitude double, true_track double, vertical_rate double, velocity double")
+    rows = {r["id"]: r for r in velocity.predict_observations(model, staged).collect()}
+    assert tuple(rows[2])[:6] == (2, 2000.0, 50.0, 1.0, 0.0, None)
+    assert rows[1]["avg_velocity_kmh"] == 360.0 and all(np.isfinite(r["predicted_velocity"]) for r in rows.values())
+
+
 def test_too_few_rows_skip_the_speed_model(spark):
     rows = train_test_split(planted_speed(spark, n=99))
     fit = velocity.fit_velocity_model(rows)
