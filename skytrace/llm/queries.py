@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm.bpe import encode_texts
@@ -16,12 +16,15 @@ from skytrace.llm.chat import conversation_digests, format_turns, text_parts
 from skytrace.llm.decontaminate import benchmark_overlaps
 from skytrace.llm.fingerprints import as_text, balances, fingerprint, likeness
 from skytrace.llm.html import extract_main_text
+from skytrace.llm.identifiers import KINDS, find_identifiers
 from skytrace.llm.labelled import score_texts
 from skytrace.llm.lines import dedup_lines
 from skytrace.llm.quality import fit_quality
+from skytrace.llm.repair import plan_repairs, repair_turns, turn_digests
 from skytrace.llm.simhash import fingerprint_text, near_duplicate_groups
 from skytrace.llm.substrings import remove_repeats
 from skytrace.llm.toxicity import fit_toxicity
+from skytrace.llm.whitening import whiten
 
 #: Scores from which a document counts as toxic, and as good.
 TOXIC_SCORE, GOOD_SCORE = 0.5, 0.3
@@ -118,3 +121,39 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and component, the whitened value, with figures of the fit."""
+    rows, fit = whiten(corpus_table(spark, data_dir, "embeddings"))
+    explained = F.array(*map(F.lit, fit["explained"])).cast("array<double>")
+    return rows.select("id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(fit["n"]).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fit["identity_error"]).alias("identity_error"))
+
+
+def conversation_repairs(conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of every conversation of ``conversations``.
+
+    ``turns`` holds the turns to repair; a conversation without any is sound and empty.
+    """
+    plans = plan_repairs(turns)
+    digests = turn_digests(repair_turns(turns, plans))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (conversations.select(F.col("conv_id").alias("conversation")).distinct()
+            .join(plans, "conversation", "left").join(digests, "conversation", "left")
+            .select(F.col("conversation").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many identifiers stand in it undisguised, and where all of them are."""
+    found = find_identifiers(corpus_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: (s["kind"] == k) & ~s["disguised"])).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
