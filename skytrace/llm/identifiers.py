@@ -30,9 +30,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Cyrillic and Greek letters with the Latin letters they look like.
 LOOKALIKES = dict(zip("авеорсухіјѕԁһАВЕКМНОРСТХІЈЅοναρικΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abeopcyxijsdhABEKMHOPCTXIJSovapikABEZHIKMNOPTYX"))
 #: Characters that show nothing, and others that stand for ASCII signs.
-INVISIBLE = "­​‌‍⁠﻿"
-SIGNS = (dict.fromkeys("‐‑‒–—−", "-") | dict.fromkeys("    ", " ")
-         | dict.fromkeys("․。", "."))
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+SIGNS = (dict.fromkeys("\u2010\u2011\u2012\u2013\u2014\u2212", "-") | dict.fromkeys("\u00a0\u2007\u2009\u202f", " ")
+         | dict.fromkeys("\u2024\u3002", "."))
 STRANGE = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}{''.join(SIGNS)}\uff01-\uff5e\U0001d400-\U0001d7ff]|(?![0-9])\\d")
 
 #: Names of the digits from 0 to 9 in English, German, French and Spanish.

@@ -152,8 +152,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_identifiers(corpus_table(spark, data_dir, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: (s["kind"] == k) & ~s["disguised"])).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+    return found.select(F.col("id").alias("doc_id"), *map(count, KINDS), F.sha2(places(plain), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
