@@ -79,3 +79,11 @@ def micros_literal(micros: int) -> Column:
 def round_half_away(x: Column | str, digits: int) -> Column:
     """Decimal rounding, ties away from zero (Spark ``round`` is HALF_UP on the decimal value)."""
     return F.round(_col(x), digits)
+
+
+def row_id(*names: str) -> Column:
+    """A row's id from its key columns, so that writing the row again gives the same id.
+
+    A marker for each null keeps keys apart that differ only in which column is null.
+    """
+    return F.xxhash64(*[x for c in names for x in (F.col(c), F.col(c).isNull())])

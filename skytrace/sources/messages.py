@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.classify import altitude_level, flight_region, velocity_kmh
 from skytrace.schemas import BATCH_SECONDS, MESSAGE_DDL, PARSED_COLUMNS
+from skytrace.sources.payload import ends_with_object
 
 _CORRUPT = "_corrupt_record"
 
@@ -27,22 +28,17 @@ def batch_id_of(ts: Column | str, seconds: int = BATCH_SECONDS) -> Column:
 def _decoded(df: DataFrame) -> DataFrame:
     """Adds ``_text`` (value as text), ``_msg`` (parsed struct) and ``_is_object``.
 
-    The value is parsed once. The parse sits inside a one-row generator, so the
-    optimizer cannot push the later filters below it and copy the parse into each of
-    them. A record that parses cleanly is an object; only records flagged as corrupt
-    (broken JSON, a non-object, or a field of the wrong type) are checked a second time
-    to tell a typed-but-odd object from broken text.
+    The parse sits inside a one-row generator, so the optimizer cannot push the later filters
+    below it and copy the parse into each of them. Only records flagged as corrupt (broken
+    JSON, a non-object, or a field of the wrong type) are read again to tell them apart.
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(text, f"{MESSAGE_DDL}, {_CORRUPT} STRING",
-                         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+                         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     once = F.inline(F.array(F.struct(text.alias("_text"), parsed.alias("_msg"))))
-    d = df.select("*", once)
-    is_object = (F.when(F.col("_text").isNull(), F.lit(False))
-                 .when(F.col(f"_msg.{_CORRUPT}").isNull(), F.col("_msg").isNotNull())
-                 .otherwise(F.json_object_keys(F.col("_text")).isNotNull()))
-    # The JSON reader stops at the end of the object; text behind it makes the value broken.
-    return d.withColumn("_is_object", is_object & F.coalesce(F.col("_text").rlike(r"\}\s*$"), F.lit(False)))
+    is_object = F.when(F.col(f"_msg.{_CORRUPT}").isNull(), F.col("_msg").isNotNull()).otherwise(
+        F.json_object_keys(F.col("_text")).isNotNull())
+    return df.select("*", once).withColumn("_is_object", F.coalesce(is_object & ends_with_object(F.col("_text")), F.lit(False)))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:

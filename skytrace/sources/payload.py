@@ -9,6 +9,22 @@ from pyspark.sql import functions as F
 EMERGENCY_SQUAWK_PATTERN = '"squawk": "7[567]00"'
 
 
+def ends_with_object(text: Column) -> Column:
+    """Whether a text that begins with a JSON object also ends with it, but for white space.
+
+    Spark's JSON readers stop at the end of the first value. Where the first closing brace is the
+    last character, the object ends there; any other text is read as the only member of a list.
+    """
+    shown = F.rtrim(text, F.lit(" \t\r\n"))
+    return F.endswith(shown, F.lit("}")) & (
+        (F.instr(shown, "}") == F.length(shown)) | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object; a null text is not."""
+    return F.coalesce(ends_with_object(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
 def _json_path(field: str) -> str:
     escaped = field.replace("\\", "\\\\").replace("'", "\\'")
     return f"$['{escaped}']"
@@ -30,8 +46,9 @@ def payload_field_lookup(messages: DataFrame, field: str = "squawk") -> DataFram
     member, JSON null or a payload that is not valid JSON gives null.
     """
     text = F.col("value").cast("string")
-    valid = F.json_object_keys(text).isNotNull()
-    value = F.when(valid, F.get_json_object(numbers_as_text(text), _json_path(field)))
+    path = _json_path(field)
+    nested = F.get_json_object(text, path)
+    value = F.when(is_one_object(text), F.when(nested.rlike(r"^[\[{]"), nested).otherwise(F.get_json_object(numbers_as_text(text), path)))
     return (messages.filter(F.col("value").isNotNull())
             .select(F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
                     F.col("offset").alias("kafka_offset"), value.alias("field_value")))

@@ -27,18 +27,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def write_micro_batch_rows(df: DataFrame, path: str) -> None:
-    """Write one micro-batch's rows as a folder of their own, sorted by ``batch_id``.
-
-    A live micro-batch spans one or two batches; a backfill spans thousands, which would
-    each cost a file. Sorted, a reader skips the files and row groups of other batches.
-    """
-    (df.repartition("batch_id").sortWithinPartitions("batch_id").write.mode("overwrite")
-       .option("partitionOverwriteMode", "static").parquet(path))
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Open a partitioned table with the types it was written with.
+def read_partitioned(spark: SparkSession, path: str | list[str], schema: StructType, base: str | None = None) -> DataFrame:
+    """Open a partitioned table, or some folders below ``base``, with the types it was written with.
 
     Given the schema, Spark neither guesses the partition column's type nor opens a file;
     the folders are listed by a few tasks instead of one for each batch.
@@ -47,7 +37,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     before = spark.conf.get(key)
     spark.conf.set(key, value)
     try:
-        return spark.read.schema(schema).parquet(path).select(schema.names)
+        reader = spark.read.schema(schema)
+        if base:
+            reader = reader.option("basePath", base)
+        return reader.parquet(*([path] if isinstance(path, str) else path)).select(schema.names)
     finally:
         spark.conf.set(key, before)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.classify import altitude_level, flight_region_strict, velocity_kmh
 from skytrace.schemas import MESSAGE_FIELDS
-from skytrace.sources.payload import numbers_as_text
+from skytrace.sources.payload import is_one_object, numbers_as_text
 
 # Slot number of each decoded field in a state vector (slot 12, sensors, is ignored).
 STATE_SLOTS = {
@@ -39,7 +39,7 @@ def _poll_time(time_col: Column) -> Column:
 def _parsed(snapshots: DataFrame, element_type: str) -> DataFrame:
     body = F.from_json(F.col("body"), f"time BIGINT, states ARRAY<ARRAY<{element_type}>>")
     return (snapshots
-            .withColumn("_valid", F.json_object_keys(F.col("body")).isNotNull())
+            .withColumn("_valid", is_one_object(F.col("body")))
             .withColumn("_body", body))
 
 
