@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.operators import layers, rollups, sessions
+from skytrace.operators import history, layers, proximity, rollups, sessions
 from skytrace.plans.common import output_dir, table
 from skytrace.schemas import COUNTRY_COLUMNS, HOURLY_COLUMNS, ROLLUP_COLUMNS, STAGING_COLUMNS
 from skytrace.sources import messages as msg
@@ -47,6 +47,20 @@ def flight_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30)
     return sessions.flight_sessions(parse_messages(spark, data_dir), gap_minutes)
 
 
+def nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the nearest other airborne aircraft of every airborne report, to watch separation."""
+    return proximity.nearest_traffic(parse_messages(spark, data_dir))
+
+
+def history_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the landed polls into the lasting layers below ``target`` and report the traffic per hour.
+
+    The layers are tables that the serving and profiling jobs read as they are.
+    """
+    written = history.backfill(spark, table(spark, data_dir, "poll_snapshots"), target or output_dir(spark, "history_backfill"))
+    return history.traffic_per_hour(written)
+
+
 def batch_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.batch_record_counts(table(spark, data_dir, "flight_messages"))
 

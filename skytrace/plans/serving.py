@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytrace.operators import density
 from skytrace.operators import serving as q
 from skytrace.operators.rollups import aircraft_rollup
 from skytrace.sources.messages import parse_with_batch
@@ -63,6 +64,12 @@ def density_grid(spark: SparkSession, data_dir: str, as_of=None, minutes: float
     return q.density_grid(_rollup(spark, data_dir), as_of, minutes, cell, null_weight)
 
 
+def smoothed_density(spark: SparkSession, data_dir: str, as_of=None, minutes: float = 30, cell: float = 0.25, radius: int = 8) -> DataFrame:
+    """Smooth map of recent traffic, each position weighted by its mean speed (1 where unknown)."""
+    points = q.recent(_rollup(spark, data_dir), "last_updated", as_of, minutes)
+    return density.smoothed_density(points.select("longitude", "latitude", F.coalesce("avg_velocity_kmh", F.lit(1.0)).alias("weight")), cell, radius)
+
+
 def cluster_points(spark: SparkSession, data_dir: str, as_of=None, limit: int = 1000) -> DataFrame:
     return q.cluster_points(_rollup(spark, data_dir), as_of, limit)
 

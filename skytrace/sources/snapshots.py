@@ -87,11 +87,17 @@ def _decoded_states(snapshots: DataFrame) -> DataFrame:
     return e.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
-def decode_snapshots(snapshots: DataFrame, id_column: str = "event_id") -> DataFrame:
+def lasting_event_id() -> Column:
+    """An id in UUID form from a state's snapshot and place, the same whenever it is decoded."""
+    digest = F.sha2(F.concat_ws(":", "snapshot_id", "state_index"), 256)
+    return F.regexp_replace(F.left(digest, F.lit(32)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
+def decode_snapshots(snapshots: DataFrame, id_column: str = "event_id", event_id: Column | None = None) -> DataFrame:
     """One flight event per usable state (not null, not empty, slot 0 not null).
 
     ``event_timestamp`` is the poll ``time``, else the floor of ``fetched_at``.
-    ``event_id`` is a fresh unique id; region labels use the open boxes.
+    ``event_id`` is a fresh unique id unless given; region labels use the open boxes.
     """
     s = _decoded_states(snapshots).filter("usable")
     st = F.col("state")
@@ -105,7 +111,7 @@ def decode_snapshots(snapshots: DataFrame, id_column: str = "event_id") -> DataF
         "velocity_kmh": velocity_kmh("velocity"),
         "altitude_level": altitude_level("baro_altitude"),
         "flight_region": flight_region_strict("longitude", "latitude"),
-        id_column: F.expr("uuid()"),
+        id_column: F.expr("uuid()") if event_id is None else event_id,
         "key": F.when(F.col("icao24") == "", "unknown").otherwise(F.col("icao24")),
     })
     ordered = [name for name, _ in MESSAGE_FIELDS]
@@ -138,3 +144,10 @@ def to_messages(events: DataFrame) -> DataFrame:
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return events.select(F.encode(F.col("key"), "UTF-8").alias("key"),
                          F.encode(value, "UTF-8").alias("value"), "snapshot_id", "state_index")
+
+
+def read_messages(messages: DataFrame) -> DataFrame:
+    """Published messages as events again, with ``snapshot_id`` and ``state_index``."""
+    event = F.from_json(F.col("value").cast("string"), ", ".join(f"{name} {kind}" for name, kind in MESSAGE_FIELDS))
+    return (messages.select("snapshot_id", "state_index", F.col("key").cast("string").alias("key"), event.alias("event"))
+            .select("snapshot_id", "state_index", "key", *[F.col(f"event.{name}") for name, _ in MESSAGE_FIELDS]))
