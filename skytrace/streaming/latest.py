@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.session import path_exists
+from skytrace.session import hadoop_path
 from skytrace.sources.messages import parse_messages
 
 FIELDS = ["callsign", "origin_country", "longitude", "latitude", "baro_altitude", "velocity_kmh", "on_ground"]
@@ -22,33 +24,44 @@ def newest_values(messages: DataFrame) -> DataFrame:
 
 
 def _stored(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """The newest of the table's two copies that was written in full, and its number."""
-    copies = [spark.read.parquet(f"{table}/copy={k}") for k in (0, 1) if path_exists(spark, f"{table}/copy={k}/_SUCCESS")]
-    numbered = [(row[0], copy) for copy in copies if (row := copy.agg(F.max("number")).first())[0] is not None]
-    number, rows = max(numbered, key=lambda c: c[0], default=(0, None))
-    return rows, number
+    """The newest version of the table that was written in full, and its number."""
+    pattern, files = hadoop_path(spark, f"{table}/version=*/_SUCCESS")
+    names = [found.getPath().getParent().getName() for found in files.globStatus(pattern) or []]
+    number, name = max(((int(n.split("=")[1].split("-")[0]), n) for n in names), default=(0, None))
+    return (spark.read.parquet(f"{table}/{name}") if name else None), number
 
 
-def upsert_latest(spark: SparkSession, messages: DataFrame, table: str) -> None:
-    """Merge landed messages into the table.
+def upsert_latest(spark: SparkSession, messages: DataFrame, table: str) -> str:
+    """Merge landed messages into the table and return the folder of its new version.
 
     Every field keeps the version it came with, and the greater version stays. So late, repeated
     and reordered messages lead to the same table, and a micro-batch may run again at any time.
-    The table has two copies and the older one is written anew, so an interrupted run leaves the
-    newer one whole. Its size follows the number of aircraft, not that of messages.
+    Each merge writes a folder of its own, so an interrupted one leaves the table as it was. Its
+    size follows the number of aircraft, not that of messages.
     """
     new = newest_values(parse_messages(messages))
     rows, number = _stored(spark, table)
     if rows is not None:
-        both = rows.drop("number").unionByName(new)
-        new = both.groupBy("icao24").agg(*[F.max(c).alias(c) for c in [*FIELDS, "last_seen"]])
-    number += 1
-    new.withColumn("number", F.lit(number).cast("long")).write.mode("overwrite").parquet(f"{table}/copy={number % 2}")
+        new = rows.unionByName(new).groupBy("icao24").agg(*[F.max(c).alias(c) for c in [*FIELDS, "last_seen"]])
+    folder = f"{table}/version={number + 1}-{uuid.uuid4().hex}"
+    new.write.parquet(folder)
+    return folder
 
 
 def start_latest(spark: SparkSession, messages: DataFrame, table: str, checkpoint_dir: str, trigger: dict | None = None):
-    """Keep the table up to date from a stream of broker messages."""
-    return (messages.writeStream.foreachBatch(lambda batch, _: upsert_latest(spark, batch, table))
+    """Keep the table up to date from a stream of broker messages.
+
+    The stream removes the versions that it wrote itself, all but the last two, so that readers can finish.
+    """
+    written = []
+
+    def update(batch: DataFrame, _: int) -> None:
+        written.append(upsert_latest(spark, batch, table))
+        if len(written) > 2:
+            folder, files = hadoop_path(spark, written.pop(0))
+            files.delete(folder, True)
+
+    return (messages.writeStream.foreachBatch(update)
             .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or {"processingTime": "15 seconds"})).start())
 
 
