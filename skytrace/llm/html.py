@@ -2,8 +2,10 @@
 
 The pages of a host are merged into one tree of element paths. A branch whose content and
 presentation hardly change from page to page, or which is mostly links, is of low importance
-(low entropy) and is removed from every page, as are elements whose role HTML or their class
-names fix: menus, headers, footers, sidebars, notices, adverts, forms and comments.
+(low entropy) and is removed from every page. Tags and class names are evidence beside it:
+elements that they call menus, headers, footers, sidebars, notices, adverts, forms or comments
+go too, unless the page's main part lies inside; names that only hint at such a role ask for
+more importance; and an article mark counts where the article holds a fair share of the text.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from skytrace.llm.components import cut
 
 #: A branch is judged from this many different pages on, and removed below this importance.
 LEAST_PAGES, LEAST_IMPORTANCE = 5, 0.2
+#: Importance that a branch needs if its names hint at another role than the article's.
+HINTED_IMPORTANCE = 0.5
+#: Articles that hold a smaller share of a page's text than this are not its main part.
+LEAST_MARKED = 0.25
 #: Low-importance paths up to which the site trees travel to every task instead of being joined by host.
 BROADCAST_PATHS = 100_000
 
@@ -40,6 +46,9 @@ REMOVED = set("head nav footer aside form button select dialog menu".split())
 ROLES = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
 footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promotion
 related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that say nothing about the role; a name of other words beside a role's is only a hint.
+NEUTRAL = set("""area bar block body bottom box button buttons container content entry first form global group inner item items
+last left link links list main outer page post posts primary right secondary section site slot top unit wrap wrapper""".split())
 
 
 @dataclass
@@ -47,23 +56,41 @@ class Element:
     """An open element: its tag, its path in the site tree, and what it holds so far."""
 
     tag: str
-    path: str
-    removed: bool
-    main: bool
+    path: str = ""
+    up: Element | None = None
+    article: Element | None = None
+    suspect: bool = False
+    hinted: bool = False
+    removed: bool = False
     children: list[str] = field(default_factory=list)
     content: list[str] = field(default_factory=list)
     linked: int = 0
+    #: Letters, letters in links and articles inside it, whether removed or not.
+    size: int = 0
+    links: int = 0
+    articles: int = 0
+
+
+def named_role(names: str) -> tuple[bool, bool]:
+    """Whether one of an element's names tells a role apart from the article's, and whether one hints at it."""
+    told = hinted = False
+    for name in names.split():
+        words = {w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()) if w}
+        if words & ROLES:
+            told, hinted = told or words <= ROLES | NEUTRAL, True
+    return told, hinted
 
 
 class Page:
     """A parsed page: its text blocks with their paths, and its branches."""
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[str, bool, list[str]]] = []
-        self.branches: list[Element] = []
+        self.blocks: list[tuple[Element, str]] = []
+        self.elements: list[Element] = []
         self.text: list[str] = []
         self.links = 0
-        self.open = [Element("", "", False, False)]
+        root = Element("")
+        self.open = [root]
         at = 0
         for token in TOKEN.finditer(source):
             self.add(source[at:token.start()])
@@ -76,21 +103,37 @@ class Page:
         self.add(source[at:])
         while self.open:
             self.leave()
+        for e in self.elements:
+            holds_main = 2 * e.size > root.size and e.articles == root.articles and 2 * e.links < e.size
+            e.removed = e.up.removed or (e.suspect and not holds_main)
+        self.blocks = [(e, text) for e, text in self.blocks if not e.removed]
+        for e, text in self.blocks:
+            while e:
+                e.content.append(text)
+                e = e.up
+        for e in reversed(self.elements):
+            if not e.removed:
+                e.up.linked += e.linked
+
+    def branches(self) -> list[Element]:
+        """The elements that the site tree judges."""
+        return [e for e in self.elements if not e.removed and e.tag not in LEAVES | MAIN | INLINE | {"html", "body"}]
 
     def add(self, raw: str) -> None:
-        if raw and not self.open[-1].removed:
+        if raw:
             text = html.unescape(raw) if "&" in raw else raw
             self.text.append(text)
             if self.links:
                 self.open[-1].linked += len(text)
+                self.open[-1].links += len(text)
 
     def flush(self) -> None:
         """End the current block."""
         if self.text:
             if text := " ".join("".join(self.text).split()):
                 top = self.open[-1]
-                top.content.append(text)
-                self.blocks.append((top.path, top.main, text))
+                top.size += len(text)
+                self.blocks.append((top, text))
             self.text = []
 
     def start(self, tag: str, attributes: str) -> None:
@@ -115,11 +158,14 @@ class Page:
         up = self.open[-1]
         label = ".".join([tag, *re.sub(r"\d+", "", " ".join(names)).split()])
         up.children.append(label)
-        words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names)).lower()))
-        main = tag in MAIN or up.main
-        removed = up.removed or tag in REMOVED or (tag == "header" and not up.main) or (
-            tag not in {"html", "body", *MAIN} and bool(words & ROLES))
-        self.open.append(Element(tag, f"{up.path}/{label}", removed, main))
+        told, hinted = named_role(" ".join(names))
+        element = Element(tag, f"{up.path}/{label}", up, up.article, hinted=hinted and not up.article)
+        if tag in MAIN:
+            element.article, element.articles = up.article or element, 1
+        element.suspect = tag in REMOVED or (tag == "header" and not element.article) or (
+            told and tag not in {"html", "body", *MAIN})
+        self.elements.append(element)
+        self.open.append(element)
 
     def close(self, tag: str) -> None:
         self.links -= tag == "a" and self.links > 0
@@ -136,37 +182,48 @@ class Page:
         if self.open[-1].tag not in INLINE:
             self.flush()
         element = self.open.pop()
-        if self.open:
-            self.open[-1].linked += element.linked
-            self.open[-1].content += element.content
-            if not element.removed and element.tag not in LEAVES | MAIN | INLINE | {"html", "body"}:
-                self.branches.append(element)
+        if up := element.up:
+            up.size += element.size
+            up.links += element.links
+            up.articles += element.articles
 
     def main_text(self, unimportant: set[str]) -> str:
-        """Blocks in page order; where the page marks its article, only those inside it."""
-        marked = any(main for _, main, _ in self.blocks)
-        kept = [text for path, main, text in self.blocks if main or not marked
-                if not unimportant or not any(path == u or path.startswith(f"{u}/") for u in unimportant)]
-        return "\n".join(kept)
+        """Blocks in page order that are left without the site's unimportant branches.
+
+        If articles hold a fair share of them, only those inside one stay. Else articles with
+        links are teasers and go.
+        """
+        kept = [(e, text) for e, text in self.blocks
+                if not unimportant or not any(e.path == u or e.path.startswith(f"{u}/") for u in unimportant)]
+        marked = sum(len(text) for e, text in kept if e.article)
+        if marked and marked >= LEAST_MARKED * sum(len(text) for _, text in kept):
+            kept = [(e, text) for e, text in kept if e.article]
+        else:
+            kept = [(e, text) for e, text in kept if not (e.article and e.article.linked)]
+        return "\n".join(text for _, text in kept)
 
 
 def site_branches(pages: DataFrame) -> DataFrame:
-    """Every branch of every page: ``host``, ``path``, hashes of presentation, content and page, and the share of linked text."""
+    """Every branch of every page.
+
+    Columns are ``host``, ``path``, hashes of presentation, content and page, the share of
+    linked text and the ``least`` importance that the branch needs.
+    """
 
     def walked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1)):
                 page = Page(source.as_py() or "")
-                whole = digest("\n".join(text for _, _, text in page.blocks))
+                whole = digest("\n".join(text for _, text in page.blocks))
                 rows += [(host, e.path, digest("/".join(e.children)), digest("\n".join(e.content)), whole,
-                          e.linked / max(1, sum(map(len, e.content)))) for e in page.branches]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names)
+                          e.linked / max(1, sum(map(len, e.content))), HINTED_IMPORTANCE if e.hinted else LEAST_IMPORTANCE) for e in page.branches()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 7, types)], names)
 
-    names = ["host", "path", "style", "content", "page", "linked"]
-    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+    names = ["host", "path", "style", "content", "page", "linked", "least"]
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     return pages.select("host", "html").mapInArrow(
-        walked, "host string, path string, style long, content long, page long, linked double")
+        walked, "host string, path string, style long, content long, page long, linked double, least double")
 
 
 def digest(text: str) -> int:
@@ -180,8 +237,8 @@ def unimportant_branches(branches: DataFrame) -> DataFrame:
     the site's pages, in units of the greatest possible one, times the share of text outside
     links. Copies of a page count once.
     """
-    fresh = branches.groupBy("host", "path", "style", "content", "page").agg(F.max("linked").alias("linked"))
-    pages = fresh.groupBy("host", "path").agg(F.count("*").alias("pages"), F.avg("linked").alias("linked"))
+    fresh = branches.groupBy("host", "path", "style", "content", "page").agg(F.max("linked").alias("linked"), F.max("least").alias("least"))
+    pages = fresh.groupBy("host", "path").agg(F.count("*").alias("pages"), F.avg("linked").alias("linked"), F.max("least").alias("least"))
 
     def entropy(column: str) -> DataFrame:
         return (fresh.groupBy("host", "path", column).agg(F.count("*").alias("n"))
@@ -190,7 +247,7 @@ def unimportant_branches(branches: DataFrame) -> DataFrame:
     n = F.col("pages")
     spread = 1 - F.least("style_sum", "content_sum") / (n * F.log(n))
     return (pages.where(n >= LEAST_PAGES).join(entropy("style"), ["host", "path"]).join(entropy("content"), ["host", "path"])
-            .where(spread * (1 - F.least(F.col("linked"), F.lit(1.0))) < LEAST_IMPORTANCE).select("host", "path"))
+            .where(spread * (1 - F.least(F.col("linked"), F.lit(1.0))) < F.col("least")).select("host", "path"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -209,7 +266,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^\w+://([^/?#]*)", 1))
     named = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    low = cut(unimportant_branches(site_branches(named)))
+    low = cut(unimportant_branches(cut(site_branches(named))))
     sites = low.groupBy("host").agg(F.collect_set("path").alias("low"))
     if low.count() <= BROADCAST_PATHS:
         sites = F.broadcast(sites)
