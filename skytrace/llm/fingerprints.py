@@ -3,8 +3,9 @@
 Every paragraph is hashed into a wide vector, and a document's fingerprint is the sum of its
 paragraphs' vectors modulo powers of two. Paragraphs can thus be added and taken away without
 the rest of the document. Four numbers of the vector tell different documents apart; the
-others count hash bits over the paragraph's pieces of five words, and their dot product
-estimates how much of two documents is the same.
+others count hash bits over the paragraph's pieces of a few words, and their dot product
+estimates how much of two documents is the same. Words themselves say where a piece ends, so
+that an inserted or deleted word changes the piece around it and no later one.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ EXACT, EXACT_MOD = 4, 1 << 32
 BITS, LANE, PACKED = 64, 20, 22
 LANE_MASK = (1 << LANE) - 1
 PACKED_MOD = 1 << (3 * LANE)
-#: Up to five words of one paragraph.
-PIECE = r"(?:[^\s]+[^\S\n]*){1,5}"
+#: Words of one paragraph up to one that ends in a letter of this choice, twelve at most.
+PIECE = r"(?:\S++(?<![adhlptx048,])[^\S\n]++){0,11}\S++"
 
 
 def fingerprint(text: Column) -> Column:
@@ -37,7 +38,7 @@ def fingerprint(text: Column) -> Column:
         lambda s, h: F.struct(*((s[f"e{k}"] + F.shiftrightunsigned(h["a" if k < 2 else "b"], 32 * (k % 2)).bitwiseAND(low))
                                 .bitwiseAND(low).alias(f"e{k}") for k in range(EXACT))),
         lambda s: F.array(*(s[f"e{k}"] for k in range(EXACT))))
-    hashes = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(F.rtrim(p)))
+    hashes = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
     lanes = F.lit(1 | 1 << LANE | 1 << 2 * LANE).cast("long")
     wrap = F.lit(PACKED_MOD - 1).cast("long")
     # Number k counts bits k, k + 20 and k + 40 of the hashes; the last two also hold bits 60 to 63.
