@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,25 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert extract_main_text(rows.limit(0)).count() == 0
 
 
+def test_main_text_is_found_in_common_layouts():
+    """Made-up pages whose names or tags suggest less, or more, than they hold."""
+    story = "".join(f"<p>Paragraph {k} of the story.</p>" for k in range(9))
+    told = "\n".join(f"Paragraph {k} of the story." for k in range(9))
+    menu = "<nav><a href=x>Home</a></nav>"
+    pages = {
+        f"{menu}<div class='content has-sidebar'><article>{story}</article></div><div class=sidebar>More</div>": told,
+        f"<form action=x>{menu}<article>{story}</article><input name=q></form>": told,
+        f"<form action=x>{menu}<div>{story}</div><div class=cookie-notice>We use cookies</div></form>": told,
+        f"<article>{story}<div class='market-share'><p>Shares rose.</p></div><div class=social-share>Post it</div></article>": f"{told}\nShares rose.",
+        f"{menu}<div class=text>{story}</div><article><a href=y>Read this too</a></article>": told,
+        "<article><p>Short.</p></article><div class=ad>Buy a great many things today</div>": "Short.",
+        "<article></article><div class=ad>Buy a great many things today</div>": "",
+        f"<article><p>Short.</p><div class=comments>{story}</div></article>": "Short.",
+    }
+    for page, text in pages.items():
+        assert Page(page).main_text(set()) == text, page
+
+
 def test_fingerprints_add_up_in_any_order(spark):
     row = spark.createDataFrame([("a b c\nd e", "d e\na b c", "a b c", "d e", None)], "x string, y string, p string, q string, n string")
     x, y, p, q, n = (fingerprint(F.col(c)) for c in "xypqn")
@@ -75,6 +95,34 @@ def test_fingerprints_add_up_in_any_order(spark):
     assert tuple(got) == (True, True, True, False, 1.0, 0)
 
 
+def test_likeness_survives_an_inserted_word(spark):
+    """One word put anywhere into a paragraph of 400 changes the piece around it alone."""
+    pick = random.Random(5)
+    words = ["".join(pick.choice("abcdefghijklmnopqrst") for _ in range(6)) for _ in range(400)]
+    rows = [(k, " ".join(words), " ".join([*words[:k], "inserted", *words[k:]])) for k in (0, 1, 200, 399, 400)]
+    rows.append((1000, " ".join(words), " ".join(words[::-1])))
+    left, right = (balances(fingerprint(F.col(c))) for c in "ab")
+    told = {r["k"]: r["like"] for r in spark.createDataFrame(rows, "k int, a string, b string").select("k", likeness(left, right).alias("like")).collect()}
+    assert told.pop(1000) < 0.5 and min(told.values()) >= 0.9
+
+
+def test_toxicity_learns_pairs_of_words_that_tell_nothing_alone(spark):
+    """Made-up texts with one word of each pair; only which two meet decides the label."""
+    pick = random.Random(6)
+    filler = ["".join(pick.choice("abcdefgh") for _ in range(5)) for _ in range(200)]
+    rows = []
+    for k in range(3000):
+        a, b = pick.randrange(2), pick.randrange(2)
+        text = [*pick.sample(filler, 20), ("zorro", "zebra")[a], ("quilt", "quota")[b]]
+        pick.shuffle(text)
+        rows.append((k, " ".join(text), "x", int(a == b)))
+    docs = spark.createDataFrame(rows, f"{DOCS}, toxic int")
+    labels = docs.select("doc_id", "toxic")
+    scores = score_texts(docs.drop("toxic"), fit_toxicity(docs.drop("toxic"), labels)).where("held_out")
+    right = scores.join(labels, scores["id"] == labels["doc_id"]).select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("toxic")).cast("int")))
+    assert right.first()[0] >= 0.9
+
+
 def test_classifiers_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     for fit, label, least, wanted in ((fit_quality, "quality", 0.3, 0.95), (fit_toxicity, "toxic", 0.5, 0.9)):
