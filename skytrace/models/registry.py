@@ -7,6 +7,7 @@ Parquet has no in-place update, so the active run is derived on read: the newest
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,13 +33,15 @@ def version_of(trained_at: _dt.datetime) -> str:
 def register_run(spark: SparkSession, registry_path: str, model_name: str, model_type: str,
                  training_rows: int, metric_name: str, metric_value: float | None,
                  artifact_path: str, trained_at: _dt.datetime | None = None) -> DataFrame:
-    """Append one active run; older runs of the name become inactive on read."""
-    trained_at = trained_at or _dt.datetime.now(_dt.timezone.utc)
-    next_id = 1
-    if path_exists(spark, registry_path):
-        existing = spark.read.schema(REGISTRY_DDL).parquet(registry_path)
-        next_id = (existing.agg(F.max("id")).first()[0] or 0) + 1
-    row = [(int(next_id), model_name, model_type, version_of(trained_at), int(training_rows),
+    """Append one active run; older runs of the name become inactive on read.
+
+    Ids rise with the time of registration and end in random bits, so trainers that register
+    at once need no lock.
+    """
+    now = _dt.datetime.now(_dt.timezone.utc)
+    trained_at = trained_at or now
+    run_id = int(now.timestamp() * 1e6) << 10 | secrets.randbits(10)
+    row = [(run_id, model_name, model_type, version_of(trained_at), int(training_rows),
             metric_name, None if metric_value is None else float(metric_value), artifact_path,
             trained_at if trained_at.tzinfo else trained_at.replace(tzinfo=_dt.timezone.utc), True)]
     df = spark.createDataFrame(row, REGISTRY_DDL)
@@ -46,6 +49,13 @@ def register_run(spark: SparkSession, registry_path: str, model_name: str, model
     return df
 
 
+def registered_runs(spark: SparkSession, registry_path: str) -> DataFrame:
+    """All runs of a registry; none where nothing was registered yet."""
+    if not path_exists(spark, registry_path):
+        return spark.createDataFrame([], REGISTRY_DDL)
+    return spark.read.schema(REGISTRY_DDL).parquet(registry_path)
+
+
 def active_models(runs: DataFrame) -> DataFrame:
     """Every run with ``active`` derived from history and the stored flag kept."""
     w = Window.partitionBy("model_name").orderBy(F.col("trained_at").desc(), F.col("id").desc())

@@ -7,7 +7,9 @@ literals, so no join or window is needed to attach them to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.classify import (
@@ -47,20 +49,38 @@ def observation_features(staged: DataFrame) -> DataFrame:
 
 
 def with_flight_features(rollup: DataFrame) -> DataFrame:
-    """Adds the rollup-level model features; the rollup has no heading, so ``true_track``
-    is 0, and ``vertical_rate`` falls back to the mean vertical rate."""
-    cols = {
-        "on_ground_ratio": safe_ratio("on_ground_count", "observation_count"),
-        "altitude_log": clipped_log1p("avg_altitude"),
-        "velocity_log": clipped_log1p("avg_velocity_kmh"),
-        "speed_delta": F.abs(F.coalesce("max_velocity_kmh", F.lit(0.0))
-                             - F.coalesce("avg_velocity_kmh", F.lit(0.0))),
-        "vertical_rate": F.col("avg_vertical_rate").cast("double"),
+    """Adds the model features to rollup rows, or to rows of another table that has some of their columns.
+
+    A missing mean speed comes from ``velocity`` in m/s. Where the rows have no heading,
+    ``true_track`` is 0; ``vertical_rate`` and ``baro_altitude`` fall back to their means.
+    Columns that exist are kept. What can't be derived for lack of columns is 0 for the ratio
+    and the speed gap and null for the rest.
+    """
+    if "avg_velocity_kmh" not in rollup.columns and "velocity" in rollup.columns:
+        rollup = rollup.withColumn("avg_velocity_kmh", F.col("velocity").cast("double") * 3.6)
+    held = set(rollup.columns)
+
+    def derived(value: Callable[..., Column], *needed: str, otherwise: float | None = None) -> Column:
+        return value(*needed) if held.issuperset(needed) else F.lit(otherwise).cast("double")
+
+    def gap(greatest: str, mean: str) -> Column:
+        return F.abs(F.coalesce(greatest, F.lit(0.0)) - F.coalesce(mean, F.lit(0.0)))
+
+    def number(name: str) -> Column:
+        return F.col(name).cast("double")
+
+    fallbacks = {
+        "vertical_rate": derived(number, "avg_vertical_rate"),
         "true_track": F.lit(0.0),
+        "baro_altitude": derived(number, "avg_altitude"),
     }
-    if "baro_altitude" not in rollup.columns:
-        cols["baro_altitude"] = F.col("avg_altitude").cast("double")
-    return rollup.withColumns(cols)
+    return rollup.withColumns({
+        "on_ground_ratio": derived(safe_ratio, "on_ground_count", "observation_count", otherwise=0.0),
+        "altitude_log": derived(clipped_log1p, "avg_altitude"),
+        "velocity_log": derived(clipped_log1p, "avg_velocity_kmh"),
+        "speed_delta": derived(gap, "max_velocity_kmh", "avg_velocity_kmh", otherwise=0.0),
+        **{name: value for name, value in fallbacks.items() if name not in held},
+    })
 
 
 def flight_features(rollup: DataFrame) -> DataFrame:
@@ -81,9 +101,10 @@ def impute_with(df: DataFrame, fill: dict[str, float | None]) -> DataFrame:
 
 def impute_features(rollup: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Speed-model features with each null replaced by the feature's median over the rows
-    passed in; a feature with no values at all becomes 0."""
+    passed in; a feature with no values at all, or without a column, becomes 0."""
     features = features or VELOCITY_FEATURES
     f = with_flight_features(rollup)
+    f = f.withColumns({c: F.lit(0.0) for c in features if c not in f.columns})
     fill = medians(f, features)
     return impute_with(f, fill).select("id", *features)
 

@@ -7,6 +7,8 @@ when it is missing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from skytrace.models import clustering, isolation_forest, registry, scoring, vel
 from skytrace.models.store import load_model, model_path, save_model
 from skytrace.models.training_data import train_test_split as split_rows
 from skytrace.models.training_data import training_set as training_rows
-from skytrace.plans.common import model_root, output_dir, table
+from skytrace.plans.common import model_root, table
 from skytrace.schemas import ANOMALY_FEATURES, CLUSTER_FEATURES
 
 VELOCITY = "velocity_predictor"
@@ -221,9 +223,9 @@ def score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_back(spark: SparkSession, data_dir: str, scores: DataFrame, out: str) -> DataFrame:
-    """Merge scores onto the rollup and store the updated rollup at ``out``."""
+    """Merge scores onto the rollup and store the updated rollup at ``out``, a new folder."""
     merged = scoring.write_back_scores(table(spark, data_dir, "flight_rollup"), scores)
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -250,11 +252,15 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "artifact_path string, rows_scored bigint")
 
 
-def model_training(spark: SparkSession, data_dir: str, model: str = "all") -> DataFrame:
+def model_training(spark: SparkSession, data_dir: str, model: str = "all", target: str | None = None) -> DataFrame:
     """Train the chosen models (v, c, a or all) on the training set, store and register
     each one that has enough rows, and for ``all`` score every training row and write the
-    results back onto the rollup. Short data skips a model; nothing is invented."""
-    root = output_dir(spark, "model_training")
+    results back onto the rollup. Short data skips a model; nothing is invented.
+
+    Models, registry and scored rollups go to ``target``, a lasting folder; without it, to the
+    store that the scoring jobs load from. Each run adds a version and a registry row per model
+    and leaves earlier ones as they are."""
+    root = target or model_root(spark, data_dir)
     chosen = ["v", "c", "a"] if model == "all" else [model]
     report = []
     models = {}
@@ -274,7 +280,7 @@ def model_training(spark: SparkSession, data_dir: str, model: str = "all") -> Da
         rows = training_set(spark, data_dir)
         scores = scoring.score_rows(rows, models[VELOCITY], models[CLUSTERER], models[ANOMALY])
         write_back(spark, data_dir, scores.select("id", "icao24", "last_updated",
-                                                  *scoring.SCORE_COLUMNS), f"{root}/rollup_scored")
+                                                  *scoring.SCORE_COLUMNS), f"{root}/rollup_scored/{uuid.uuid4().hex}")
     report = [(n, int(r), bool(t), m, None if v is None else float(v)) for n, r, t, m, v in report]
     return spark.createDataFrame(report, "model_name string, training_rows bigint, trained boolean, "
                                          "metric_name string, metric_value double")
@@ -282,9 +288,15 @@ def model_training(spark: SparkSession, data_dir: str, model: str = "all") -> Da
 
 # Registry ----------------------------------------------------------------------------------
 
-def active_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.active_models(table(spark, data_dir, "model_runs"))
+def _model_runs(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The folder's run history, with the runs that ``model_training`` registered in ``store``."""
+    runs = table(spark, data_dir, "model_runs")
+    return runs if store is None else runs.unionByName(registry.registered_runs(spark, _registry_path(store)))
+
+
+def active_models(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return registry.active_models(_model_runs(spark, data_dir, store))
 
 
-def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.model_summary(table(spark, data_dir, "model_runs"))
+def model_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return registry.model_summary(_model_runs(spark, data_dir, store))

@@ -1,14 +1,17 @@
 """Models recover planted signals, survive a save and load, and the registry keeps one active run."""
 
 import datetime as dt
+import os
 import tempfile
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from skytrace.models import clustering, isolation_forest, registry, scoring, velocity
-from skytrace.models.store import load_model, save_model
+from skytrace.models.store import COMPLETE, load_model, load_version, save_model
 from skytrace.models.training_data import train_test_split
+from skytrace.operators.features import impute_features, with_flight_features
+from skytrace.plans import models as jobs
 
 NOW = dt.datetime(2026, 5, 6, 12, 0, 0)
 
@@ -135,6 +138,30 @@ def test_registry_keeps_one_active_run_per_name(spark):
     assert sorted((r.model_name, r.version) for r in active) == [("m", "20260506_1300"), ("n", "20260506_1200")]
 
 
+def test_second_training_adds_to_the_store_and_registry(spark, tiny):
+    store = tempfile.mkdtemp(prefix="store-")
+    for _ in range(2):
+        report = jobs.model_training(spark, tiny, "a", target=store).collect()
+        assert [(r["model_name"], r["trained"]) for r in report] == [(jobs.ANOMALY, True)]
+    runs = registry.registered_runs(spark, f"{store}/registry").orderBy("id").collect()
+    assert len(runs) == 2 and len({r["artifact_path"] for r in runs}) == 2
+    assert all(load_version(spark, r["artifact_path"]) is not None for r in runs)
+    active = jobs.active_models(spark, tiny, store).where("active").collect()
+    assert [r["id"] for r in active if r["model_name"] == jobs.ANOMALY] == [runs[1]["id"]]
+    # A save that was cut off before its mark does not count.
+    os.remove(f"{runs[1]['artifact_path'].removeprefix('file:')}/{COMPLETE}")
+    assert load_model(spark, store, jobs.ANOMALY).uid == load_version(spark, runs[0]["artifact_path"]).uid
+
+
+def test_features_fill_absent_columns_and_keep_existing_ones(spark):
+    rows = spark.createDataFrame([(1, 100.0, 90.0, 2.0), (2, 50.0, None, None)], "id long, velocity double, true_track double, vertical_rate double")
+    got = {r["id"]: r for r in with_flight_features(rows).collect()}
+    assert (got[1]["avg_velocity_kmh"], got[1]["true_track"], got[1]["vertical_rate"]) == (360.0, 90.0, 2.0)
+    assert (got[2]["on_ground_ratio"], got[2]["speed_delta"], got[2]["baro_altitude"]) == (0.0, 0.0, None)
+    filled = {r["id"]: tuple(r)[1:] for r in impute_features(rows, ["true_track", "baro_altitude", "squawk_share"]).collect()}
+    assert filled == {1: (90.0, 0.0, 0.0), 2: (90.0, 0.0, 0.0)}
+
+
 def test_write_back_uses_the_oldest_scored_row(spark):
     ddl = "id long, icao24 string, last_updated timestamp, predicted_velocity double, anomaly_score double, cluster_id int"
     rollup = spark.createDataFrame([(1, "a", NOW, None, None, None), (2, "a", NOW + dt.timedelta(minutes=5), None, None, None),
