@@ -57,8 +57,10 @@ def seeds(texts: DataFrame, masks: dict[int, list[tuple[int, ...]]], whole: bool
             fits &= F.least(size, F.lit(SPAN)) == length
         return F.when(fits & (F.col("at") == 0) if whole and length < SPAN else fits, seed)
 
-    every = F.array_compact(F.array(*(hashed(n, k, m) for n, group in masks.items() for k, m in enumerate(group))))
-    return places.select("id", "at", every.alias("seeds")).select("id", "at", F.explode("seeds").alias("seed"))
+    # Plain expressions alone keep Spark from copying a text's words for each of its places.
+    every = F.array(*(hashed(n, k, m) for n, group in masks.items() for k, m in enumerate(group)))
+    return (places.select("id", "at", every.alias("seeds")).select("id", "at", F.explode("seeds").alias("seed"))
+            .where("seed is not null"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
