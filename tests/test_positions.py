@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytrace.operators import history
 from skytrace.operators.density import smoothed_density
-from skytrace.operators.proximity import nearest_traffic
+from skytrace.operators.proximity import _search, nearest_traffic
 from skytrace.sources.tables import read_table
 from skytrace.streaming.latest import aircraft_latest, upsert_latest
 
@@ -39,6 +39,14 @@ def test_nearest_traffic_equals_all_pairs(spark):
         assert row.altitude_gap_m == abs(k - int(row.nearest_icao24[1:]))
 
 
+def test_places_are_not_sent_whole_to_every_task(spark):
+    places = spark.createDataFrame([(60, 5.0, 50.0, 1, [("a", 1.0)]), (60, 5.1, 50.0, 1, [("b", 2.0)])],
+                                   "at long, longitude double, latitude double, n long, first array<struct<icao24: string, baro_altitude: double>>")
+    found = _search(places, places, 8.0)
+    assert sorted(r.nearest[0].icao24 for r in found.collect()) == ["a", "b"]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_density_keeps_the_weight_and_spreads_like_a_kernel(spark):
     points = [(179.9, 10.1, 3.0), (180.0, -0.1, 5.0), (0.1, 89.9, 7.0), (0.1, 90.0, 1.0), (0.3, 0.3, 2.0), (200.0, 0.0, 9.0)]
     cells = {(r.cell_lon, r.cell_lat): r for r in smoothed_density(
