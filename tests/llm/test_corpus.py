@@ -144,3 +144,15 @@ def test_components_of_chains_and_stars(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
     assert {r["node"]: r["component"] for r in found if r["node"] != r["component"]} == {
         **{k: 0 for k in range(1, 41)}, **{k: 100 for k in range(101, 130)}}
+
+
+def test_no_unrelated_line_hides_similar_ones(spark):
+    """Lines that quote one passage are found by what else they share, wherever their words differ."""
+    passage, texts = words(200, 12), []
+    for k in range(40):
+        rest = words(300 + k, 18)
+        edited = [w if n % 5 != k % 5 else "other" for n, w in enumerate([*rest, *passage])]
+        texts += [[*rest, *passage], edited]
+    texts += [["one", "two", "three", "four", *passage[:5]], ["one", "two", "three", "four", *passage[:4], "more", "words"]]
+    docs = spark.createDataFrame([(k, " ".join(t), "x", "y") for k, t in enumerate(texts)], DOCS)
+    assert [r["doc_id"] for r in dedup_lines(docs).where("text != ''").orderBy("doc_id").collect()] == list(range(0, 81, 2))
