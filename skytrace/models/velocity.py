@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ from skytrace.operators.quantiles import medians
 from skytrace.schemas import VELOCITY_FEATURES, VELOCITY_TARGET
 
 MIN_ROWS = 100
+#: Features are split between so many bins of about equal size.
+BINS = 32
+#: Rows with the same bins are folded into so many groups.
+GROUPS = 10
 
 
 @dataclass
@@ -30,16 +34,35 @@ class VelocityFit:
     r2: float | None
 
 
-def velocity_pipeline(features: list[str] | None = None, max_iter: int = 200, max_depth: int = 4,
-                      step_size: float = 0.05, subsampling_rate: float = 0.8, seed: int = 42,
-                      checkpoint_interval: int = 10) -> Pipeline:
-    features = features or VELOCITY_FEATURES
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
-    gbt = GBTRegressor(featuresCol="features", labelCol=VELOCITY_TARGET, predictionCol="prediction",
-                       maxIter=max_iter, maxDepth=max_depth, stepSize=step_size,
-                       subsamplingRate=subsampling_rate, seed=seed, lossType="squared",
-                       checkpointInterval=checkpoint_interval, cacheNodeIds=True)
-    return Pipeline(stages=[assembler, gbt])
+def velocity_trees(max_iter: int = 200, max_depth: int = 4, step_size: float = 0.05, subsampling_rate: float = 0.8,
+                   seed: int = 42, checkpoint_interval: int = 10) -> GBTRegressor:
+    return GBTRegressor(featuresCol="features", labelCol=VELOCITY_TARGET, predictionCol="prediction", weightCol="weight",
+                        maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, maxBins=BINS,
+                        subsamplingRate=subsampling_rate, seed=seed, lossType="squared",
+                        checkpointInterval=checkpoint_interval, cacheNodeIds=True)
+
+
+def folded_rows(rows: DataFrame, binned: list[str]) -> DataFrame:
+    """Rows whose features lie in the same bins as a few groups, with their mean speed and their number as weight."""
+    # Cast columns carry no notes, so the trees take the bins for ordered numbers and not for categories.
+    ordered = [F.col(name).cast("double").alias(name) for name in binned]
+    return (rows.groupBy(*ordered, F.pmod(F.xxhash64("id"), F.lit(GROUPS)).alias("part"))
+            .agg(F.avg(VELOCITY_TARGET).alias(VELOCITY_TARGET), F.count("*").cast("double").alias("weight")))
+
+
+def fit_trees(train: DataFrame, features: list[str], **params) -> PipelineModel:
+    """Boosted trees over binned features.
+
+    Trees split features between bins only, so they can't tell rows apart whose features all lie in
+    the same bins. Folding such rows gives the same splits and leaves for squared loss, and the work
+    for a tree is bounded by the number of groups however many rows there are. A tree leaves
+    out whole groups where it would leave out rows.
+    """
+    binned = [f"{name}_bin" for name in features]
+    bins = QuantileDiscretizer(inputCols=features, outputCols=binned, numBuckets=BINS, relativeError=0.001).fit(train)
+    assembler = VectorAssembler(inputCols=binned, outputCol="features", handleInvalid="error")
+    groups = folded_rows(bins.transform(train), binned).repartition(train.sparkSession.sparkContext.defaultParallelism)
+    return PipelineModel([bins, assembler, velocity_trees(**params).fit(assembler.transform(groups))])
 
 
 def fit_velocity_model(split_rows: DataFrame, features: list[str] | None = None,
@@ -56,7 +79,7 @@ def fit_velocity_model(split_rows: DataFrame, features: list[str] | None = None,
     if n < MIN_ROWS:
         rows.unpersist()
         return VelocityFit(None, n, None, None)
-    model = velocity_pipeline(features, **params).fit(rows.filter(F.col("split") == "train"))
+    model = fit_trees(rows.filter(F.col("split") == "train"), features, **params)
     test = model.transform(rows.filter(F.col("split") == "test")).select(
         "id", F.col(VELOCITY_TARGET).alias("actual"), "prediction")
     r2 = r_squared(test)

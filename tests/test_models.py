@@ -45,6 +45,14 @@ def test_speed_model_recovers_planted_slope_and_round_trips(spark):
     assert load_model(spark, root, "never_saved") is None
 
 
+def test_trees_learn_from_groups_whose_number_is_bounded(spark):
+    rows = planted_speed(spark, n=5000).withColumn("level", F.floor(F.col("baro_altitude") / 1000).cast("double"))
+    folded = velocity.folded_rows(rows, ["level"])
+    assert folded.count() == 12 * velocity.GROUPS and folded.agg(F.sum("weight")).first()[0] == 5000
+    means = folded.agg(F.sum(F.col("weight") * F.col("avg_velocity_kmh")) / F.sum("weight")).first()[0]
+    assert abs(means - rows.agg(F.avg("avg_velocity_kmh")).first()[0]) < 1e-6
+
+
 def test_staged_observations_take_medians_for_absent_features(spark):
     model = velocity.fit_velocity_model(train_test_split(planted_speed(spark, n=300)), max_iter=3).model
     staged = spark.createDataFrame([(1, 1000.0, 90.0, 0.0, 100.0), (2, None, float("nan"), None, None), (3, 3000.0, 10.0, 2.0, 50.0)],
