@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_repeated_lines
 from skytrace.llm.components import connected_components
 from skytrace.llm.decontaminate import MASKS, benchmark_overlaps, drop_contaminated, short_masks
 from skytrace.llm.lines import dedup_lines, line_hashes, similar, text_lines, word_letters
@@ -156,3 +157,12 @@ def test_no_unrelated_line_hides_similar_ones(spark):
     texts += [["one", "two", "three", "four", *passage[:5]], ["one", "two", "three", "four", *passage[:4], "more", "words"]]
     docs = spark.createDataFrame([(k, " ".join(t), "x", "y") for k, t in enumerate(texts)], DOCS)
     assert [r["doc_id"] for r in dedup_lines(docs).where("text != ''").orderBy("doc_id").collect()] == list(range(0, 81, 2))
+
+
+def test_pipeline_drops_similar_lines_that_quote_one_passage(spark):
+    passage = words(400, 12)
+    texts = [[*words(401 + k, 9), *passage] for k in range(12)]
+    texts += [[*t[:4], "other", *t[5:12], "other", *t[13:]] for t in texts]
+    docs = spark.createDataFrame([(k, " ".join(t), "x", "y") for k, t in enumerate(texts)], DOCS)
+    left = {r["doc_id"]: r["n_chars"] for r in drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {k: len(" ".join(t)) if k < 12 else 0 for k, t in enumerate(texts)}
