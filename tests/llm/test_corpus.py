@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_repeated_lines
 from skytrace.llm.components import connected_components
 from skytrace.llm.decontaminate import MASKS, benchmark_overlaps, drop_contaminated, short_masks
-from skytrace.llm.lines import dedup_lines, line_hashes, similar, text_lines, word_letters
+from skytrace.llm.lines import dedup_lines, line_hashes, rare_words, similar, similar_lines, text_lines, word_letters
 from skytrace.llm.simhash import keep_one_per_group, near_duplicate_groups, simhash
 from skytrace.llm.substrings import remove_repeats
 
@@ -159,6 +159,25 @@ def test_no_unrelated_line_hides_similar_ones(spark):
     assert [r["doc_id"] for r in dedup_lines(docs).where("text != ''").orderBy("doc_id").collect()] == list(range(0, 81, 2))
 
 
+def test_similar_lines_are_connected_as_by_comparing_all_pairs(spark):
+    """Made-up lines of few different words, edited at random, so that many unrelated ones share words."""
+    pick, vocabulary, texts = random.Random(5), words(500, 300), set()
+    for _ in range(60):
+        base = [pick.choice(vocabulary) for _ in range(pick.choice([4, 5, 9, 14, 30, 150]))]
+        for _ in range(4):
+            edited = list(base)
+            for _ in range(pick.randint(0, len(base) // 5 + 1)):
+                at = pick.randrange(len(edited))
+                edited[at:at + pick.randint(0, 1)] = pick.sample(vocabulary, pick.randint(0, 1))
+            texts.add(" ".join(edited))
+    docs = spark.createDataFrame([*enumerate(sorted(texts))], "id long, text string")
+    firsts = line_hashes(text_lines(docs)).select("high", "letters").cache()
+    pairs = firsts.join(firsts.toDF("near", "others"), F.col("high") < F.col("near")).where(similar(F.col("letters"), F.col("others")))
+    expected, found = (sorted(connected_components(links, "high", "near").collect()) for links in (pairs, similar_lines(firsts)))
+    assert found == expected and len(found) > 100
+    assert rare_words(firsts).groupBy("high").count().agg(F.max("count")).first()[0] <= 33
+
+
 def test_pipeline_drops_similar_lines_that_quote_one_passage(spark):
     passage = words(400, 12)
     texts = [[*words(401 + k, 9), *passage] for k in range(12)]
