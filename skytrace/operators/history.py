@@ -9,21 +9,26 @@ from skytrace.functions.classify import flight_region
 from skytrace.functions.numeric import utc_hour_of_epoch
 from skytrace.operators import layers, rollups
 from skytrace.schemas import MESSAGE_FIELDS
-from skytrace.sources.sinks import read_partitioned, write_partitioned
+from skytrace.session import path_exists
+from skytrace.sources.sinks import read_partitioned
 from skytrace.sources.snapshots import decode_snapshots, lasting_event_id
 from skytrace.sources.tables import table_path
 
 #: Tables that the five layers are kept in, under the names that the queries read.
 TABLES = {"raw": "raw_messages", "staging": "staged_observations", "rollup": "flight_rollup",
           "country": "country_summary", "hourly": "hourly_partials"}
+#: Bits of a batch id below the number of its day.
+DIGEST_BITS = 44
 
 
 def distinct_polls(snapshots: DataFrame) -> DataFrame:
     """One row per poll: of snapshots with the same body, the one with the least id.
 
     ``batch_id`` is made from the body, so a poll is the same batch whenever and however often it lands.
+    Its upper bits are the number of the day that the body names (0 if none), the others a digest.
     """
-    digest = F.xxhash64("body")
+    day = F.coalesce(F.floor(F.from_json("body", "time BIGINT")["time"] / 86_400), F.lit(0))
+    digest = F.shiftleft(F.pmod(day, F.lit(1 << 63 - DIGEST_BITS)), DIGEST_BITS) + F.pmod(F.xxhash64("body"), F.lit(1 << DIGEST_BITS))
     return (snapshots.withColumn("batch_id", digest).groupBy("batch_id", "body")
             .agg(F.min_by("fetched_at", "snapshot_id").alias("fetched_at"), F.min("snapshot_id").alias("snapshot_id")))
 
@@ -55,15 +60,31 @@ def backfill_rows(events: DataFrame) -> dict[str, DataFrame]:
             "hourly": rollups.hourly_counts(events)}
 
 
+def replace_batches(spark: SparkSession, rows: DataFrame, batches: DataFrame, path: str) -> DataFrame:
+    """Write rows to a lasting table partitioned by day, in place of all that it holds of ``batches``, and return the table.
+
+    Only the days of these batches are written anew, with the rows of their other batches.
+    """
+    day = F.shiftright("batch_id", DIGEST_BITS).alias("day")
+    written = rows.select("*", day)
+    if path_exists(spark, path):
+        held = read_partitioned(spark, path, written.schema)
+        written = written.unionByName(held.join(batches.select(day).distinct(), "day", "left_semi").join(batches, "batch_id", "left_anti"))
+    (written.hint("rebalance", F.col("day")).sortWithinPartitions("day", "batch_id").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return read_partitioned(spark, path, written.schema).select(*rows.columns)
+
+
 def backfill(spark: SparkSession, snapshots: DataFrame, target: str) -> dict[str, DataFrame]:
     """Write all polls to the lasting tables below ``target`` and return these.
 
-    Tables are partitioned by poll. A poll loaded again replaces its own rows; all other batches stay.
+    Tables are partitioned by day. A poll loaded again replaces its own rows; all other batches stay.
     """
-    written = {}
-    for layer, rows in backfill_rows(poll_events(snapshots)).items():
-        write_partitioned(rows, table_path(target, TABLES[layer]))
-        written[layer] = read_partitioned(spark, table_path(target, TABLES[layer]), rows.schema)
+    events = poll_events(snapshots).persist()
+    batches = events.select("batch_id").distinct()
+    written = {layer: replace_batches(spark, rows, batches, table_path(target, TABLES[layer]))
+               for layer, rows in backfill_rows(events).items()}
+    events.unpersist()
     return written
 
 

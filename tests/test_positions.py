@@ -84,4 +84,22 @@ def test_polls_loaded_again_change_nothing(spark, tiny, tmp_path):
     first = stored()
     assert first["staging"] and all(first.values())
     history.backfill(spark, again.limit(5), str(tmp_path))
+    kept = {layer: sorted(str(r) for r in read_table(spark, str(tmp_path), name).drop("day").collect()) for layer, name in history.TABLES.items()}
+    assert {layer: len(rows) for layer, rows in kept.items()} == {layer: len(rows) for layer, rows in first.items()}
     assert stored() == first
+
+
+def test_polls_of_a_day_share_files(spark, tmp_path):
+    """Made-up polls of two days, and one without a time that lands again on another day."""
+    def poll(number, time, landed):
+        body = f'{{{time} "states": [["a{number}", "X", "Y", 1, 1, 2.5, 48.5, 1000, false, 100, 90, 0, null, 1000, "7000", false, 0]]}}'
+        return number, landed, body
+
+    polls = [poll(k, f'"time": {1_700_000_000 + k % 2 * 86_400 + k},', "2023-11-20 00:00:00") for k in range(40)]
+    landed = [[*polls, poll(40, "", "2023-11-20 00:00:00")], [polls[3], poll(40, "", "2023-11-25 00:00:00")]]
+    for rows in landed:
+        frame = spark.createDataFrame(rows, "snapshot_id long, fetched_at string, body string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
+        written = history.backfill(spark, frame, str(tmp_path))
+    assert {layer: rows.count() for layer, rows in written.items()} == dict.fromkeys(history.TABLES, 41)
+    assert written["staging"].where("icao24 = 'a40'").first()["event_timestamp"] == 1_700_870_400
+    assert all(len(rows.inputFiles()) <= 6 for rows in written.values())
