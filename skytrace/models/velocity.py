@@ -39,7 +39,7 @@ def velocity_trees(max_iter: int = 200, max_depth: int = 4, step_size: float = 0
     return GBTRegressor(featuresCol="features", labelCol=VELOCITY_TARGET, predictionCol="prediction", weightCol="weight",
                         maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, maxBins=BINS,
                         subsamplingRate=subsampling_rate, seed=seed, lossType="squared",
-                        checkpointInterval=checkpoint_interval, cacheNodeIds=True)
+                        checkpointInterval=checkpoint_interval)
 
 
 def folded_rows(rows: DataFrame, binned: list[str]) -> DataFrame:
@@ -83,6 +83,7 @@ def fit_velocity_model(split_rows: DataFrame, features: list[str] | None = None,
     test = model.transform(rows.filter(F.col("split") == "test")).select(
         "id", F.col(VELOCITY_TARGET).alias("actual"), "prediction")
     r2 = r_squared(test)
+    rows.unpersist()
     return VelocityFit(model, n, test, r2)
 
 

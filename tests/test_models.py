@@ -53,6 +53,13 @@ def test_trees_learn_from_groups_whose_number_is_bounded(spark):
     assert abs(means - rows.agg(F.avg("avg_velocity_kmh")).first()[0]) < 1e-6
 
 
+def test_training_leaves_no_rows_in_the_cache(spark):
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    fit = velocity.fit_velocity_model(train_test_split(planted_speed(spark, n=300)), max_iter=3)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    assert fit.test_predictions.count() > 0 and not fit.model.stages[-1].getCacheNodeIds()
+
+
 def test_staged_observations_take_medians_for_absent_features(spark):
     model = velocity.fit_velocity_model(train_test_split(planted_speed(spark, n=300)), max_iter=3).model
     staged = spark.createDataFrame([(1, 1000.0, 90.0, 0.0, 100.0), (2, None, float("nan"), None, None), (3, 3000.0, 10.0, 2.0, 50.0)],
