@@ -13,6 +13,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -59,22 +60,29 @@ def _initial_centres(points: DataFrame, runs: list[tuple[int, int]], seed: int)
     return centres
 
 
+def nearest_centres(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre and squared distance to it for points given as one row per feature; ties go to the first."""
+    nearest, least = np.zeros(x.shape[1], np.int64), np.full(x.shape[1], np.inf)
+    for j, centre in enumerate(centres):
+        far = ((x - centre[:, None]) ** 2).sum(axis=0)
+        nearest[far < least] = j
+        least = np.minimum(least, far)
+    return nearest, least
+
+
 def _assign_sums(points: DataFrame, centres: list[np.ndarray]) -> dict[int, tuple]:
     """One pass: per run, the sum, count and cost of the points nearest each centre."""
     sizes = [len(c) for c in centres]
 
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = [None] * len(centres)
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            x = np.stack(pdf["x"].to_numpy())
+            x = np.ascontiguousarray(batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).T)
             for r, c in enumerate(centres):
-                d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-                a = d.argmin(axis=1)
-                cost = d[np.arange(len(a)), a]
-                sums = np.zeros_like(c)
-                np.add.at(sums, a, x)
+                a, cost = nearest_centres(x, c)
+                sums = np.stack([np.bincount(a, weights=values, minlength=len(c)) for values in x], axis=1)
                 counts = np.bincount(a, minlength=len(c)).astype(np.int64)
                 csum = np.bincount(a, weights=cost, minlength=len(c))
                 if acc[r] is None:
@@ -90,9 +98,11 @@ def _assign_sums(points: DataFrame, centres: list[np.ndarray]) -> dict[int, tupl
             for j in range(sizes[r]):
                 rows.append((r, j, int(a[1][j]), a[0][j].tolist(), float(a[2][j])))
         if rows:
-            yield pd.DataFrame(rows, columns=["run", "cluster", "n", "s", "cost"])
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.float64()), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)],
+                                             ["run", "cluster", "n", "s", "cost"])
 
-    parts = points.mapInPandas(step, "run int, cluster int, n long, s array<double>, cost double")
+    parts = points.select("x").mapInArrow(step, "run int, cluster int, n long, s array<double>, cost double")
     # Combine the per-task partials in Spark; the result has one row per (run, cluster).
     dim = len(centres[0][0]) if centres and len(centres[0]) else 0
     total = (parts.groupBy("run", "cluster")
@@ -298,7 +308,8 @@ def silhouette(rollup: DataFrame, features: list[str], label: str = "cluster_id"
             labels, starts, counts = np.unique(pdf["label"].to_numpy(), return_index=True, return_counts=True)
             for at in range(0, len(sx), 64):
                 some = sx[at:at + 64]
-                d = np.sqrt(((some[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+                # One feature at a time: summing over a short last axis is several times slower.
+                d = np.sqrt(sum((some[:, i, None] - x[:, i]) ** 2 for i in range(x.shape[1])))
                 yield pd.DataFrame({"i": np.repeat(np.arange(at, at + len(some)), len(labels)),
                                     "label": np.tile(labels, len(some)), "n": np.tile(counts, len(some)),
                                     "far": np.add.reduceat(d, starts, axis=1).ravel()})

@@ -108,6 +108,15 @@ def test_kmeans_recovers_planted_groups_and_numbers_by_speed(spark):
     assert k == 3 and 0 < dbi < 0.5
 
 
+def test_nearest_centres_equal_a_search_of_all_distances():
+    rng = np.random.default_rng(7)
+    points, centres = rng.normal(size=(500, 4)), rng.normal(size=(6, 4))
+    centres[4] = centres[2]
+    far = ((points[:, None, :] - centres) ** 2).sum(axis=2)
+    nearest, least = clustering.nearest_centres(points.T, centres)
+    assert (nearest == far.argmin(axis=1)).all() and (least == far.min(axis=1)).all() and 4 not in nearest
+
+
 def test_elbow_inertia_falls_and_stays_within_bounds(spark):
     df = blobs(spark)
     got = dict(clustering.cluster_elbow(df, FEATURES, [2, 3, 4], starts=3, max_iter=50))
