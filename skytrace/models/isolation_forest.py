@@ -86,16 +86,19 @@ def path_lengths(x: np.ndarray, feature, threshold, left, right, size) -> np.nda
     left = np.asarray(left)
     right = np.asarray(right)
     size = np.asarray(size)
-    node = np.zeros(len(x), dtype=np.int64)
-    depth = np.zeros(len(x))
-    active = left[node] >= 0
-    while active.any():
-        f = feature[node[active]]
-        go_left = x[active, f] < threshold[node[active]]
-        node[active] = np.where(go_left, left[node[active]], right[node[active]])
-        depth[active] += 1
-        active = left[node] >= 0
-    return depth + _average_path_vec(size[node])
+    here, inner = np.arange(len(left)), left >= 0
+    # Leaves lead to themselves, so all rows walk on together until the deepest leaf is reached.
+    following = np.column_stack([np.where(inner, right, here), np.where(inner, left, here)]).ravel()
+    feature = np.where(inner, feature, 0)
+    depth, level = np.zeros(len(left)), np.zeros(1, np.int64)
+    node, values, start = np.zeros(len(x), np.int64), np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1]
+    while (level := level[inner[level]]).size:
+        go_left = values.take(start + feature.take(node)) < threshold.take(node)
+        node = following.take(2 * node + go_left)
+        below = np.concatenate([left[level], right[level]])
+        depth[below] = depth[level[0]] + 1
+        level = below
+    return (depth + _average_path_vec(size)).take(node)
 
 
 class IsolationForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):

@@ -145,6 +145,19 @@ def test_isolation_forest_scores_planted_outliers_highest(spark):
     assert a == loaded.transform(df).orderBy("id").select("raw_score").collect()
 
 
+def test_rows_walk_a_tree_together_as_they_do_one_by_one():
+    rows = np.random.default_rng(9).normal(size=(300, 5))
+    tree = isolation_forest.grow_tree(rows[:64], np.random.default_rng(1), 6)
+    feature, threshold, left, right, size = tree
+
+    def length(row, node=0, depth=0):
+        if left[node] < 0:
+            return depth + isolation_forest.average_path(size[node])
+        return length(row, left[node] if row[feature[node]] < threshold[node] else right[node], depth + 1)
+
+    assert np.allclose(isolation_forest.path_lengths(rows, *tree), [length(row) for row in rows], rtol=0, atol=1e-12)
+
+
 def test_average_path_constants():
     assert isolation_forest.average_path(1) == 0.0
     assert isolation_forest.average_path(2) == 1.0
