@@ -83,7 +83,8 @@ def train_anomaly(spark: SparkSession, data_dir: str, root: str, trees: int = 20
         rows.unpersist()
         return None, n, None
     model = isolation_forest.fit_isolation_forest(rows, ANOMALY_FEATURES, trees=trees, seed=seed)
-    scored = isolation_forest.normalized_scores(model.transform(rows))
+    # These are the rows that the model's score range was taken from.
+    scored = model.transform(rows).withColumn("anomaly_score", model.normalized_score())
     rate = scored.agg(F.avg(F.when(F.col("anomaly_score") >= FLAG_THRESHOLD, 100.0).otherwise(0.0))).first()[0]
     rows.unpersist()
     path = save_model(model, root, ANOMALY)

@@ -158,6 +158,16 @@ def test_rows_walk_a_tree_together_as_they_do_one_by_one():
     assert np.allclose(isolation_forest.path_lengths(rows, *tree), [length(row) for row in rows], rtol=0, atol=1e-12)
 
 
+def test_anomaly_training_scores_its_rows_without_a_search_for_their_range(spark, tiny, monkeypatch):
+    store = tempfile.mkdtemp(prefix="store-")
+    rows = jobs.training_set(spark, tiny).filter("complete_anomaly")
+    ranged = isolation_forest.normalized_scores
+    monkeypatch.setattr(isolation_forest, "normalized_scores", None)
+    model, n, rate = jobs.train_anomaly(spark, tiny, store, trees=20)
+    flagged = ranged(model.transform(rows)).where(F.col("anomaly_score") >= jobs.FLAG_THRESHOLD).count()
+    assert n == rows.count() and abs(rate - 100 * flagged / n) < 1e-9
+
+
 def test_average_path_constants():
     assert isolation_forest.average_path(1) == 0.0
     assert isolation_forest.average_path(2) == 1.0
